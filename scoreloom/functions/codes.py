@@ -76,8 +76,7 @@ def lenient_long(c: Column | str) -> Column:
     """Numeric prefix truncated toward zero and clamped to bigint; 0 when there is none; NULL when blank."""
     d = lenient_double(c)
     return (
-        F.when(d.isNull(), F.lit(None).cast("long"))
-        .when(d >= F.lit(9.223372036854775807e18), F.lit(LONG_MAX))
+        F.when(d >= F.lit(9.223372036854775807e18), F.lit(LONG_MAX))
         .when(d <= F.lit(-9.223372036854775808e18), F.lit(LONG_MIN))
         .otherwise(d.cast("long"))
     )

@@ -49,7 +49,8 @@ def parse_vendor_date(s: Column) -> Column:
         ymd, F.coalesce(F.nullif(F.regexp_extract(s, YEAR_MONTH_DAY, 3), F.lit("")), F.lit("01"))
     )
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(trim_spaces(day), 2, "0"))
-    return F.when((mdy | ymd) & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(), iso)
+    real_date = F.try_to_date(iso, "yyyy-MM-dd").isNotNull() & (year.cast("int") >= 1)
+    return F.when((mdy | ymd) & real_date, iso)
 
 
 def normalize_date(c: Column | str, stripped: bool = False) -> Column:

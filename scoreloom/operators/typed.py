@@ -124,11 +124,12 @@ def stage_feed(cleaned: DataFrame) -> DataFrame:
     Columns: delivery_id, line_no, feed_order, c, a, school_name (for the
     schools table), the student fields, ``latest_key`` (order for the newest
     row), ``is_attempt``, ``demo`` (typed demographics struct) and ``score``
-    (typed attempt struct).
+    (typed attempt struct).  Typed values are computed once in a flat
+    projection and then packed, so no cleaned value is evaluated twice.
     """
-    demo = F.struct(*[typed_value(rule, src).alias(name) for name, src, rule in DEMOGRAPHICS_FIELDS])
-    score = F.struct(*[typed_value(rule, src).alias(name) for name, src, rule in SCORE_FIELDS])
-    return cleaned.select(
+    demo_names = [name for name, _, _ in DEMOGRAPHICS_FIELDS]
+    score_names = [name for name, _, _ in SCORE_FIELDS]
+    flat = cleaned.select(
         "delivery_id", "line_no", "feed_order",
         vendor_id().alias("c"),
         school_code().alias("a"),
@@ -137,8 +138,19 @@ def stage_feed(cleaned: DataFrame) -> DataFrame:
         blank_to_null("name_first").alias("first_name"),
         blank_to_null("name_mi").alias("middle_initial"),
         date_prefix("birth_date").alias("birth_date"),
-        latest_order_key().alias("latest_key"),
-        is_attempt().alias("is_attempt"),
-        demo.alias("demo"),
-        score.alias("score"),
+        blank_to_null("latest_sat_total").alias("_total_text"),
+        *[typed_value(rule, src).alias(f"_d_{name}") for name, src, rule in DEMOGRAPHICS_FIELDS],
+        *[typed_value(rule, src).alias(f"_s_{name}") for name, src, rule in SCORE_FIELDS],
+    )
+    date = F.col("_s_assessment_date")
+    has_source = F.coalesce(date, F.col("_s_registration_number"), F.col("_total_text")).isNotNull()
+    return flat.select(
+        "delivery_id", "line_no", "feed_order", "c", "a", "school_name",
+        "last_name", "first_name", "middle_initial", "birth_date",
+        F.struct(date.isNotNull().alias("has_date"), date.alias("date"), F.col("feed_order").alias("seq")).alias(
+            "latest_key"
+        ),
+        (F.col("c").isNotNull() & has_source).alias("is_attempt"),
+        F.struct(*[F.col(f"_d_{n}").alias(n) for n in demo_names]).alias("demo"),
+        F.struct(*[F.col(f"_s_{n}").alias(n) for n in score_names]).alias("score"),
     )
