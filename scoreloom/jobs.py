@@ -16,7 +16,7 @@ from .layout import FEED_COLUMNS, RACE_FLAG_COLUMNS
 from .operators import clean as cleaning
 from .operators import load as loading
 from .operators import reports, typed
-from .operators.relational import next_id, top_one
+from .operators.relational import next_id, spread, top_one
 from .plans import files, nightly
 from .plans.checks import any_key_matches as _any_key_matches
 from .plans.checks import delivery_guard as _delivery_guard
@@ -36,7 +36,7 @@ def _raw_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_feed(_raw_feed(spark, folder).select(*IDS, *FEED_COLUMNS))
+    return cleaning.clean_feed(spread(_raw_feed(spark, folder).select(*IDS, *FEED_COLUMNS)))
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,8 +105,9 @@ def attempt_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the staged feed and matching ---------------------------------------------
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole sat_feed cleaned and typed as one staged feed in landing order."""
-    return typed.stage_feed(cleaning.clean_feed(staged_feed(spark, folder)))
+    """The whole sat_feed cleaned once, written as staging, and typed as one staged feed in landing order."""
+    cleaned = cleaning.clean_feed(spread(staged_feed(spark, folder)))
+    return nightly.write_staged_feed(spark, cleaned, new_scratch_dir(spark, "staging"))
 
 
 def dedupe_feed_students(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,3 +61,15 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Add the rows whose key is not already in ``table``; existing rows win."""
     existing = table.select(F.col(key).alias("_existing"))
     return table.unionByName(rows.join(existing, rows[key] == existing["_existing"], "left_anti"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the default parallelism when they arrive in fewer partitions.
+
+    Cleaning is CPU-bound per row.  A large input already arrives in many
+    file splits and is left as it is; a feed held in one small file would
+    otherwise be cleaned by a single task.  Round-robin repartitioning is
+    deterministic on retry, because Spark sorts rows before distributing them.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -23,7 +23,7 @@ from ..operators.load import (
     load_scores,
     load_students,
 )
-from ..operators.relational import next_id
+from ..operators.relational import next_id, spread
 from ..operators.typed import stage_feed
 from ..sources.store import TableStore
 
@@ -80,10 +80,8 @@ def apply_feed(spark: SparkSession, store: TableStore, feed: DataFrame, version:
     """
     require_rows(feed)
     prior = store.tables()
-    cleaned = feed if already_clean else clean_feed(feed)
     staging = store.version_path(version, "_staging")
-    stage_feed(cleaned).write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = write_staged_feed(spark, feed if already_clean else clean_feed(spread(feed)), staging)
 
     schools = load_schools(prior["sat_schools"], staged)
     student_base = next_id(prior["sat_student"], "sat_student_id")
@@ -112,6 +110,17 @@ def apply_feed(spark: SparkSession, store: TableStore, feed: DataFrame, version:
     return LoadResult(version, {name: written[name] for name in CORE_TABLES})
 
 
+def write_staged_feed(spark: SparkSession, cleaned: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned feed once to ``path`` and return it typed for the loads.
+
+    The cleaned rows are the staging table; typing is a projection over the
+    written rows, so each load computes only the typed columns it reads and
+    the cleaner's regular expressions run once per row.
+    """
+    cleaned.write.mode("errorifexists").parquet(path)
+    return stage_feed(spark.read.parquet(path))
+
+
 def nightly_load(spark: SparkSession, store: TableStore, feed: DataFrame, matching: str = "vendor_id",
                  already_clean: bool = False, tag: str = "nightly") -> LoadResult:
     """One nightly run over ``feed`` as one staged feed; returns the published version."""
