@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..layout import (
@@ -140,21 +140,45 @@ def load_demographics(prior: DataFrame, staged: DataFrame, students: StudentLoad
     return kept.unionByName(added)
 
 
+def line_positions(staged: DataFrame) -> DataFrame:
+    """Each delivery's offset in feed order, so offset + line_no numbers every feed line in order.
+
+    The window runs over one row per delivery in the feed, never over rows.
+    """
+    per_delivery = staged.groupBy("delivery_id").agg(
+        F.max("line_no").alias("_last_line"), F.max("feed_order.landed_at").alias("_landed")
+    )
+    earlier = Window.orderBy(F.col("_landed").asc_nulls_first(), "delivery_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return per_delivery.select(
+        "delivery_id", F.coalesce(F.sum(F.col("_last_line") + 1).over(earlier), F.lit(0)).alias("_offset")
+    )
+
+
 def load_scores(prior: DataFrame, staged: DataFrame, students: StudentLoad, next_score_id: int) -> DataFrame:
     """Replace removed students' attempts with the feed's attempts of each new student.
 
     Attempts join new students on the vendor id under both matching rules; a
-    vendor id held by two new students gives each of them the attempt.
+    vendor id held by two new students gives each of them the attempt.  New
+    ids grow with feed order (``base + position * width + copy``), so a later
+    feed row wins a tie on test date, as with ids assigned in insert order.
     """
     kept = drop_children(prior.select(*SCORE_COLUMNS), students.removed_ids)
     new = students.new_students.where(F.col("cb_id").isNotNull()).select(
         F.col("sat_student_id").alias("student_id"), F.col("cb_id").alias("_cb")
     )
     attempts = staged.where("is_attempt").select("c", "delivery_id", "line_no", "score")
-    joined = attempts.join(new, attempts["c"] == new["_cb"], "inner")
-    with_ids = assign_ids(joined, ["student_id", "delivery_id", "line_no"], next_score_id, "sat_score_id")
-    added = with_ids.select(
-        "sat_score_id", "student_id", *[F.col(f"score.{name}").alias(name) for name, _, _ in SCORE_FIELDS]
+    joined = attempts.join(new, attempts["c"] == new["_cb"], "inner").join(line_positions(staged), "delivery_id")
+    per_line = Window.partitionBy("delivery_id", "line_no").orderBy("student_id")
+    numbered = joined.withColumn("_copy", F.row_number().over(per_line) - 1).withColumn(
+        "_position", F.col("_offset") + F.col("line_no")
+    )
+    width = (numbered.agg(F.max("_copy").alias("m")).first()["m"] or 0) + 1
+    added = numbered.select(
+        (F.lit(next_score_id) + F.col("_position") * F.lit(width) + F.col("_copy")).alias("sat_score_id"),
+        "student_id",
+        *[F.col(f"score.{name}").alias(name) for name, _, _ in SCORE_FIELDS],
     )
     return kept.unionByName(added)
 
