@@ -59,3 +59,26 @@ def core_schemas() -> dict[str, str]:
 def empty_core_tables(spark: SparkSession) -> dict[str, DataFrame]:
     """The four core tables with no rows, for a first load."""
     return {name: spark.createDataFrame([], ddl) for name, ddl in core_schemas().items()}
+
+
+def read_staged_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Comma-separated deliveries with a header, as raw text bound to the 61 feed columns by name.
+
+    Every value stays text (no type inference: codes keep their leading
+    zeros); spaces are kept; an empty field is NULL.  Header names match
+    case-insensitively and columns the header lacks are NULL.  ``multi_line``
+    allows quoted line breaks but stops Spark from splitting a file.
+    """
+    raw = (
+        spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line).option("enforceSchema", False)
+        .csv(path)
+    )
+    by_upper = {c.upper(): c for c in raw.columns}
+    cols = [
+        F.col(f"`{by_upper[name.upper()]}`").cast("string").alias(name) if name.upper() in by_upper
+        else F.lit(None).cast("string").alias(name)
+        for name in FEED_COLUMNS
+    ]
+    return raw.select(F.col("_metadata.file_path").alias("file_path"), *cols)
