@@ -47,6 +47,16 @@ def next_id(df: DataFrame, id_col: str) -> int:
     return int(row["m"]) + 1 if row is not None and row["m"] is not None else 1
 
 
+def next_ids(columns: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """:func:`next_id` for several tables in one job: name -> (table, id column)."""
+    parts = [df.agg(F.max(col).alias("m")).select(F.lit(name).alias("name"), "m") for name, (df, col) in columns.items()]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    found = {row["name"]: row["m"] for row in combined.collect()}
+    return {name: int(found[name]) + 1 if found.get(name) is not None else 1 for name in columns}
+
+
 def distinct_keys(df: DataFrame, source: str, alias: str) -> DataFrame:
     """Distinct non-NULL values of one column, pre-aggregated before any shuffle."""
     return df.where(F.col(source).isNotNull()).select(F.col(source).alias(alias)).distinct()

@@ -23,7 +23,7 @@ from ..operators.load import (
     load_scores,
     load_students,
 )
-from ..operators.relational import next_id, spread
+from ..operators.relational import next_ids, spread
 from ..operators.typed import stage_feed
 from ..sources.store import TableStore
 
@@ -84,8 +84,8 @@ def apply_feed(spark: SparkSession, store: TableStore, feed: DataFrame, version:
     staged = write_staged_feed(spark, feed if already_clean else clean_feed(spread(feed)), staging)
 
     schools = load_schools(prior["sat_schools"], staged)
-    student_base = next_id(prior["sat_student"], "sat_student_id")
-    score_base = next_id(prior["sat_scores"], "sat_score_id")
+    bases = next_ids({"student": (prior["sat_student"], "sat_student_id"), "score": (prior["sat_scores"], "sat_score_id")})
+    student_base, score_base = bases["student"], bases["score"]
 
     written: dict[str, DataFrame] = {}
     written["sat_schools"] = store.write_table(version, "sat_schools", schools)

@@ -29,7 +29,8 @@ def build_session(master: str = "local[*]", app: str = "scoreloom", shuffle_part
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
     )
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    local_defaults = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    for key, value in {**RECOMMENDED_CONF, **local_defaults, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..layout import CORE_TABLES
-from .tables import read_core_tables
+from .tables import core_schemas, read_core_tables
 
 PUBLISHED = "_published"
 VERSIONS = "versions"
@@ -88,13 +88,17 @@ class TableStore:
             if isinstance(self.base, str):
                 return read_core_tables(self.spark, self.base)
             return dict(self.base)
-        return {name: self.spark.read.parquet(self.version_path(version, name)) for name in CORE_TABLES}
+        schemas = core_schemas()
+        return {
+            name: self.spark.read.schema(schemas[name]).parquet(self.version_path(version, name))
+            for name in CORE_TABLES
+        }
 
     def write_table(self, version: str, name: str, df: DataFrame) -> DataFrame:
         """Write one table of an unpublished version and return it read back."""
         path = self.version_path(version, name)
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def publish(self, version: str) -> None:
         """Make ``version`` current; only call once all its tables are written."""
