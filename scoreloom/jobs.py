@@ -238,6 +238,16 @@ def school_equity_gap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.school_equity_gap(_profile(read_core_tables(spark, folder)))
 
 
+def score_history_per_student(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attempt of every student in order, with the change from the previous attempt."""
+    return reports.score_history(read_table(spark, folder, "sat_student"), read_table(spark, folder, "sat_scores"))
+
+
+def cohort_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's cohort scorecard beside its previous cohort's."""
+    return reports.cohort_trend(_profile(read_core_tables(spark, folder)))
+
+
 def refresh_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the six SQL report views over the current tables and count their rows."""
     reports.register_report_views(spark, read_core_tables(spark, folder))

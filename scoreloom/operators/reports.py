@@ -170,6 +170,84 @@ def unreported_students(students: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def score_history(students: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every attempt of every student in test-date order, with the change from the previous attempt.
+
+    Attempts are numbered in the order that makes the last one the latest
+    attempt (date text ascending, NULL first, then score id), so
+    ``is_latest`` agrees with :func:`latest_attempts`.  The previous total is
+    the total of the attempt just before, NULL for a first attempt.  One
+    sort-based window per student id; the window buffer spills to disk, so a
+    student with an unusually long history costs time, not memory.  Attempts
+    whose student row is missing keep NULL keys.
+    """
+    attempts = scores.where(F.col("student_id").isNotNull())
+    ordered = Window.partitionBy("student_id").orderBy(
+        F.col("assessment_date").asc_nulls_first(), F.col("sat_score_id").asc()
+    )
+    whole = Window.partitionBy("student_id")
+    history = attempts.select(
+        "student_id", "sat_score_id", "assessment_date", "total_score",
+        F.row_number().over(ordered).alias("attempt_number"),
+        F.count(F.lit(1)).over(whole).alias("_attempts"),
+        F.lag("total_score").over(ordered).alias("previous_total_score"),
+    )
+    keys = students.select(
+        F.col("sat_student_id").alias("_sid"), "cb_id", F.col("student_id").alias("student_code")
+    )
+    joined = history.join(keys, history["student_id"] == keys["_sid"], "left")
+    return joined.select(
+        F.col("student_id").alias("sat_student_id"), "cb_id", "student_code", "sat_score_id",
+        "assessment_date", "attempt_number", "total_score", "previous_total_score",
+        (F.col("total_score") - F.col("previous_total_score")).alias("total_change"),
+        (F.col("attempt_number") == F.col("_attempts")).alias("is_latest"),
+    )
+
+
+def cohort_trend(profile: DataFrame) -> DataFrame:
+    """Each school's cohort scorecard beside the school's previous cohort, for year-over-year change.
+
+    One partial/final aggregate per (school, cohort) over latest attempts;
+    the previous cohort is the school's next lower cohort year with assessed
+    students, found by a window over those aggregates (one row per school and
+    cohort, never per student).  A NULL cohort has no previous cohort and is
+    nobody's previous cohort.  The change of the mean total is one exact
+    division of the two sums and counts.
+    """
+    groups = (
+        assessed(profile)
+        .groupBy("school_name", "cohort_year")
+        .agg(
+            exact_sum(F.col("total_score")).alias("_s"),
+            F.count(F.lit(1)).alias("students_assessed"),
+            F.count_if(F.col("total_score") >= 1200).alias("_at_1200"),
+        )
+    )
+    has_year = F.col("cohort_year").isNotNull()
+    earlier = Window.partitionBy("school_name", has_year).orderBy("cohort_year")
+
+    def previous(c: str) -> Column:
+        return F.when(has_year, F.lag(c).over(earlier))
+
+    with_previous = groups.select(
+        "*",
+        previous("cohort_year").alias("previous_cohort_year"),
+        previous("_s").alias("_ps"),
+        previous("students_assessed").alias("previous_students_assessed"),
+        previous("_at_1200").alias("_p_at_1200"),
+    )
+    n, pn = F.col("students_assessed"), F.col("previous_students_assessed")
+    return with_previous.select(
+        "school_name", "cohort_year", "students_assessed",
+        round_ratio(F.col("_s"), n).alias("avg_total_score"),
+        round_ratio(F.col("_at_1200") * F.lit(100), n).alias("pct_1200_or_above"),
+        "previous_cohort_year", "previous_students_assessed",
+        round_ratio(F.col("_ps"), pn).alias("previous_avg_total_score"),
+        round_ratio(F.col("_p_at_1200") * F.lit(100), pn).alias("previous_pct_1200_or_above"),
+        round_ratio(F.col("_s") * pn - F.col("_ps") * n, n * pn).alias("avg_total_change"),
+    ).orderBy("school_name", "cohort_year")
+
+
 REPORT_VIEWS = (
     "vw_sat_student_latest_score",
     "vw_sat_student_profile",

@@ -20,6 +20,8 @@ def reference_sql() -> dict[str, str]:
         "school_equity_gap": report_sql.SCHOOL_EQUITY_GAP_SQL,
         "unreported_students": report_sql.UNREPORTED_STUDENTS_SQL,
         "decode_race": report_sql.DECODE_RACE_SQL,
+        "score_history_per_student": report_sql.SCORE_HISTORY_SQL,
+        "cohort_trend": report_sql.COHORT_TREND_SQL,
         "load_summary": check_sql.LOAD_SUMMARY_SQL,
         "orphan_check": check_sql.ORPHAN_CHECK_SQL,
         "shared_vendor_ids": check_sql.SHARED_VENDOR_IDS_SQL,
