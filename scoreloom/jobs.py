@@ -20,6 +20,7 @@ from .operators.relational import next_id, spread, top_one
 from .plans import files, nightly
 from .plans.checks import any_key_matches as _any_key_matches
 from .plans.checks import delivery_guard as _delivery_guard
+from .plans.checks import late_rows_by_delivery as _late_rows_by_delivery
 from .plans.checks import orphan_check as _orphan_check
 from .plans.checks import replaced_score_rows as _replaced_score_rows
 from .plans.checks import shared_vendor_ids as _shared_vendor_ids
@@ -134,6 +135,11 @@ def replaced_score_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: rows that landed over 90 days after their test date, and which became a latest attempt."""
+    return _late_rows_by_delivery(_staged(spark, folder), read_table(spark, folder, "feed_deliveries"))
+
+
 # -- table loads (not written) ----------------------------------------------------
 def _student_load(spark: SparkSession, folder: str, matching: str):
     prior = read_core_tables(spark, folder)

@@ -4,7 +4,8 @@
 * which prior attempts a feed would delete;
 * child rows whose parent is missing;
 * vendor ids held by more than one student;
-* which landed deliveries have data rows at all.
+* which landed deliveries have data rows at all;
+* which deliveries carry rows that landed long after their test date.
 
 All are equi-joins on pre-aggregated keys, so a school code that matches a
 large share of the feed costs one aggregate row, not one row per pair.
@@ -12,7 +13,7 @@ large share of the feed costs one aggregate row, not one row per pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.relational import distinct_keys
@@ -123,3 +124,61 @@ def delivery_guard(deliveries: DataFrame, sat_feed: DataFrame, feed_lines: DataF
     return joined.select(
         "delivery_id", "file_name", "landed_at", "file_format", rows.alias("data_rows"), (rows > 0).alias("accepted")
     )
+
+
+def late_rows_by_delivery(staged: DataFrame, deliveries: DataFrame, late_after_days: int = 90) -> DataFrame:
+    """Per delivery: rows whose test date is more than ``late_after_days`` before the file landed.
+
+    A late row *replaces a latest attempt* when its vendor id had a dated row
+    in an earlier delivery and the late row's test date is newer than all of
+    them; it is a *first attempt* when no earlier delivery had a dated row for
+    that vendor id.  Deliveries are ordered as the feed is (landing time,
+    missing first, then delivery id); rows of the same delivery never count as
+    earlier.  Test dates are the stored date text read as a calendar date;
+    text that is not a date counts as undated.
+
+    Rows are first counted per (delivery, vendor id, test date), and the
+    earlier-delivery maximum is a window over one row per (vendor id,
+    delivery), so a vendor id holding a large share of the feed costs one row
+    per delivery, not one row per attempt.
+    """
+    rows = staged.select(
+        "delivery_id", "c",
+        F.try_to_date(F.col("latest_key.date"), "yyyy-MM-dd").alias("_d"),
+    )
+    counts = rows.groupBy("delivery_id", "c", "_d").agg(F.count(F.lit(1)).alias("_n"))
+    landed = deliveries.select(F.col("delivery_id").alias("_did"), "file_name", "landed_at")
+    per_student = (
+        counts.where(F.col("c").isNotNull())
+        .groupBy("c", "delivery_id").agg(F.max("_d").alias("_dmax"))
+        .join(landed, F.col("delivery_id") == F.col("_did"), "left")
+    )
+    earlier = Window.partitionBy("c").orderBy(F.col("landed_at").asc_nulls_first(), "delivery_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    prior = per_student.select(
+        F.col("c").alias("_pc"), F.col("delivery_id").alias("_pd"), F.max("_dmax").over(earlier).alias("_prior")
+    )
+    joined = (
+        counts.join(prior, (F.col("c") == F.col("_pc")) & (F.col("delivery_id") == F.col("_pd")), "left")
+        .join(landed, F.col("delivery_id") == F.col("_did"), "left")
+    )
+    lag_days = F.datediff(F.to_date("landed_at"), F.col("_d"))
+    late = lag_days > late_after_days
+    n = F.col("_n")
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, n).otherwise(F.lit(0))).alias
+
+    return (
+        joined.groupBy("delivery_id", "file_name", "landed_at")
+        .agg(
+            F.sum(n).alias("feed_rows"),
+            rows_where(F.col("_d").isNotNull())("dated_rows"),
+            rows_where(late)("late_rows"),
+            F.max(F.when(late, lag_days)).alias("max_late_days"),
+            rows_where(late & F.col("c").isNotNull() & (F.col("_d") > F.col("_prior")))("late_rows_replacing_latest"),
+            rows_where(late & F.col("c").isNotNull() & F.col("_prior").isNull())("late_rows_first_attempt"),
+        )
+        .orderBy(F.col("landed_at").asc_nulls_first(), "delivery_id")
+    )
