@@ -23,6 +23,7 @@ from .plans.checks import delivery_guard as _delivery_guard
 from .plans.checks import late_rows_by_delivery as _late_rows_by_delivery
 from .plans.checks import orphan_check as _orphan_check
 from .plans.checks import replaced_score_rows as _replaced_score_rows
+from .plans.checks import resend_report as _resend_report
 from .plans.checks import shared_vendor_ids as _shared_vendor_ids
 from .session import new_scratch_dir
 from .sources.store import TableStore
@@ -140,6 +141,11 @@ def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
     return _late_rows_by_delivery(_staged(spark, folder), read_table(spark, folder, "feed_deliveries"))
 
 
+def resend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per resent file: rows kept, added and removed against the previous delivery of the same name."""
+    return _resend_report(read_table(spark, folder, "feed_deliveries"), _raw_feed(spark, folder))
+
+
 # -- table loads (not written) ----------------------------------------------------
 def _student_load(spark: SparkSession, folder: str, matching: str):
     prior = read_core_tables(spark, folder)

@@ -30,5 +30,6 @@ def reference_sql() -> dict[str, str]:
         "replaced_score_rows": check_sql.REPLACED_SCORE_ROWS_SQL,
         "load_schools": check_sql.LOAD_SCHOOLS_SQL,
         "delivery_guard": check_sql.DELIVERY_GUARD_SQL,
+        "resend_report": check_sql.RESEND_REPORT_SQL,
         "normalize_genders": check_sql.NORMALIZE_GENDERS_SQL,
     }

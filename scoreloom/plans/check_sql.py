@@ -6,6 +6,8 @@ their names, so tests can compare the two.
 
 from __future__ import annotations
 
+from ..layout import FEED_COLUMNS
+
 LOAD_SUMMARY_SQL = """
 SELECT label, row_count, label || ': ' || row_count::VARCHAR AS line FROM (
     SELECT 1 AS pos, 'Students' AS label, (SELECT count(*) FROM sat_student) AS row_count
@@ -100,3 +102,32 @@ SELECT delivery_id, line_no,
             ELSE '' END AS gender
 FROM sat_feed
 """
+
+_FEED_RECORD = ", ".join(f"f.{name}" for name in FEED_COLUMNS)
+
+RESEND_REPORT_SQL = f"""
+WITH r AS (
+    SELECT * FROM (
+        SELECT delivery_id, file_name, landed_at,
+               lag(delivery_id) OVER w AS previous_delivery_id, lag(landed_at) OVER w AS previous_landed_at
+        FROM feed_deliveries
+        WINDOW w AS (PARTITION BY file_name ORDER BY landed_at ASC NULLS FIRST, delivery_id))
+    WHERE previous_delivery_id IS NOT NULL),
+new_rows AS (SELECT r.delivery_id AS pair, {_FEED_RECORD} FROM r JOIN sat_feed f ON f.delivery_id = r.delivery_id),
+old_rows AS (SELECT r.delivery_id AS pair, {_FEED_RECORD} FROM r JOIN sat_feed f ON f.delivery_id = r.previous_delivery_id),
+same AS (SELECT pair, count(*) AS n FROM (SELECT * FROM new_rows INTERSECT ALL SELECT * FROM old_rows) GROUP BY pair),
+added AS (SELECT pair, count(*) AS n FROM (SELECT * FROM new_rows EXCEPT ALL SELECT * FROM old_rows) GROUP BY pair),
+removed AS (SELECT pair, count(*) AS n FROM (SELECT * FROM old_rows EXCEPT ALL SELECT * FROM new_rows) GROUP BY pair),
+total_new AS (SELECT pair, count(*) AS n FROM new_rows GROUP BY pair),
+total_old AS (SELECT pair, count(*) AS n FROM old_rows GROUP BY pair)
+SELECT r.delivery_id, r.file_name, r.landed_at, r.previous_delivery_id, r.previous_landed_at,
+       coalesce(tn.n, 0) AS rows, coalesce(tp.n, 0) AS previous_rows, coalesce(s.n, 0) AS rows_same,
+       coalesce(a.n, 0) AS rows_added, coalesce(d.n, 0) AS rows_removed
+FROM r
+LEFT JOIN total_new tn ON tn.pair = r.delivery_id
+LEFT JOIN total_old tp ON tp.pair = r.delivery_id
+LEFT JOIN same s ON s.pair = r.delivery_id
+LEFT JOIN added a ON a.pair = r.delivery_id
+LEFT JOIN removed d ON d.pair = r.delivery_id
+ORDER BY r.landed_at NULLS FIRST, r.delivery_id
+"""

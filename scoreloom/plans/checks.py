@@ -5,7 +5,8 @@
 * child rows whose parent is missing;
 * vendor ids held by more than one student;
 * which landed deliveries have data rows at all;
-* which deliveries carry rows that landed long after their test date.
+* which deliveries carry rows that landed long after their test date;
+* what a resent file (a file name landed again) changes against the earlier copy.
 
 All are equi-joins on pre-aggregated keys, so a school code that matches a
 large share of the feed costs one aggregate row, not one row per pair.
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..layout import FEED_COLUMNS
 from ..operators.relational import distinct_keys
 from ..sources.tsv import is_data_line
 
@@ -182,3 +184,56 @@ def late_rows_by_delivery(staged: DataFrame, deliveries: DataFrame, late_after_d
         )
         .orderBy(F.col("landed_at").asc_nulls_first(), "delivery_id")
     )
+
+
+def resent_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Deliveries whose file name landed before, each with the previous delivery of that name."""
+    same_name = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc_nulls_first(), "delivery_id")
+    return (
+        deliveries.select(
+            "delivery_id", "file_name", "landed_at",
+            F.lag("delivery_id").over(same_name).alias("previous_delivery_id"),
+            F.lag("landed_at").over(same_name).alias("previous_landed_at"),
+        )
+        .where(F.col("previous_delivery_id").isNotNull())
+    )
+
+
+def resend_report(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per resent delivery: its rows against the previous delivery of the same file name.
+
+    Rows are compared as whole feed records (every feed column, line numbers
+    ignored, NULLs equal) and as multisets: ``rows_same`` are records in both
+    copies, ``rows_added`` only in the resend, ``rows_removed`` only in the
+    earlier copy.  Only deliveries of repeated file names are read; each
+    distinct record is counted per side with a partial aggregate before the
+    shuffle, so a record repeated many times costs one row per task.
+    """
+    resends = resent_deliveries(deliveries)
+    roles = resends.select(
+        F.col("delivery_id").alias("_pair"),
+        F.explode(F.array(
+            F.struct(F.col("delivery_id").alias("_did"), F.lit(1).alias("_new")),
+            F.struct(F.col("previous_delivery_id").alias("_did"), F.lit(0).alias("_new")),
+        )).alias("_role"),
+    ).select("_pair", "_role._did", "_role._new")
+    record = F.struct(*[F.col(name) for name in FEED_COLUMNS])
+    rows = feed.select("delivery_id", record.alias("_record")).join(
+        roles, F.col("delivery_id") == F.col("_did"), "inner"
+    )
+    per_record = rows.groupBy("_pair", "_record").agg(
+        F.sum("_new").alias("_n_new"), F.sum(1 - F.col("_new")).alias("_n_old")
+    )
+    per_pair = per_record.groupBy("_pair").agg(
+        F.sum("_n_new").alias("rows"),
+        F.sum("_n_old").alias("previous_rows"),
+        F.sum(F.least("_n_new", "_n_old")).alias("rows_same"),
+        F.sum(F.greatest(F.col("_n_new") - F.col("_n_old"), F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(F.col("_n_old") - F.col("_n_new"), F.lit(0))).alias("rows_removed"),
+    )
+    joined = resends.join(per_pair, resends["delivery_id"] == per_pair["_pair"], "left")
+    counts = ["rows", "previous_rows", "rows_same", "rows_added", "rows_removed"]
+    return joined.select(
+        "delivery_id", "file_name", "landed_at", "previous_delivery_id", "previous_landed_at",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    ).orderBy(F.col("landed_at").asc_nulls_first(), "delivery_id")

@@ -10,7 +10,7 @@ QUERIES = [
     "load_students_reference_keys", "load_demographics_reference_keys", "load_scores_reference_keys",
     "any_key_matches", "surviving_students", "replaced_score_rows", "student_profile", "school_equity_gap",
     "parse_feed_lines", "unreported_students", "dedupe_feed_students", "shared_vendor_ids",
-    "score_history_per_student", "cohort_trend", "late_row_report",
+    "score_history_per_student", "cohort_trend", "late_row_report", "resend_report",
 ]
 
 
