@@ -170,27 +170,51 @@ def unreported_students(students: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def score_history(students: DataFrame, scores: DataFrame) -> DataFrame:
+def score_history(students: DataFrame, scores: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every attempt of every student in test-date order, with the change from the previous attempt.
 
     Attempts are numbered in the order that makes the last one the latest
     attempt (date text ascending, NULL first, then score id), so
     ``is_latest`` agrees with :func:`latest_attempts`.  The previous total is
-    the total of the attempt just before, NULL for a first attempt.  One
-    sort-based window per student id; the window buffer spills to disk, so a
-    student with an unusually long history costs time, not memory.  Attempts
+    the total of the attempt just before, NULL for a first attempt.  Attempts
     whose student row is missing keep NULL keys.
+
+    A student's history is numbered without putting it in one task: attempts
+    are range-partitioned on (student, date, id), so a student with a very
+    long history spans several partitions; each partition numbers its slice,
+    and a window over one row per (student, partition) adds the counts of the
+    student's earlier slices and carries the last total across each boundary.
     """
-    attempts = scores.where(F.col("student_id").isNotNull())
-    ordered = Window.partitionBy("student_id").orderBy(
-        F.col("assessment_date").asc_nulls_first(), F.col("sat_score_id").asc()
+    n = partitions or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    date_first = F.col("assessment_date").asc_nulls_first()
+    ranged = (
+        scores.where(F.col("student_id").isNotNull())
+        .select("student_id", "sat_score_id", "assessment_date", "total_score")
+        .repartitionByRange(n, F.col("student_id"), date_first, F.col("sat_score_id"))
+        .withColumn("_part", F.spark_partition_id())
+    )
+    in_slice = Window.partitionBy("_part", "student_id").orderBy(date_first, F.col("sat_score_id"))
+    numbered = ranged.select(
+        "*", F.row_number().over(in_slice).alias("_local"), F.lag("total_score").over(in_slice).alias("_lag"),
+        F.lead("sat_score_id").over(in_slice).isNull().alias("_slice_last"),
+    )
+    slices = numbered.groupBy("student_id", "_part").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(F.col("_slice_last"), F.col("total_score"))).alias("_last_total"),
+    )
+    earlier = Window.partitionBy("student_id").orderBy("_part")
+    offsets = slices.select(
+        F.col("student_id").alias("_sid"), F.col("_part").alias("_slice"),
+        F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last_total").over(earlier).alias("_carry"),
+        F.sum("_n").over(Window.partitionBy("student_id")).alias("_attempts"),
     )
-    whole = Window.partitionBy("student_id")
-    history = attempts.select(
-        "student_id", "sat_score_id", "assessment_date", "total_score",
-        F.row_number().over(ordered).alias("attempt_number"),
-        F.count(F.lit(1)).over(whole).alias("_attempts"),
-        F.lag("total_score").over(ordered).alias("previous_total_score"),
+    history = numbered.join(
+        offsets, (F.col("student_id") == F.col("_sid")) & (F.col("_part") == F.col("_slice")), "inner"
+    ).select(
+        "student_id", "sat_score_id", "assessment_date", "total_score", "_attempts",
+        (F.col("_offset") + F.col("_local")).alias("attempt_number"),
+        F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.col("_lag")).alias("previous_total_score"),
     )
     keys = students.select(
         F.col("sat_student_id").alias("_sid"), "cb_id", F.col("student_id").alias("student_code")

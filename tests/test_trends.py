@@ -52,3 +52,21 @@ def test_cohort_trend_compares_with_the_previous_cohort_present(spark):
     assert (a23["previous_avg_total_score"], a23["avg_total_change"]) == (1100.5, 199.5)
     assert anull["previous_cohort_year"] is None and anull["avg_total_change"] is None
     assert b22["previous_cohort_year"] is None
+
+
+def test_history_of_one_student_spread_over_partitions(spark):
+    # One student holds most attempts, with NULL dates and repeated dates; eight range slices.
+    rows = [(i, 7, None if i % 11 == 0 else f"2023-01-{1 + i % 5:02d}", 900 + i) for i in range(1, 400)]
+    rows += [(1000 + i, 8, "2023-02-01", None if i == 2 else 1000 + i) for i in range(3)]
+    scores = _scores(spark, rows)
+    got = reports.score_history(_students(spark), scores, partitions=8).collect()
+    ordered = sorted(rows, key=lambda r: (r[1], r[2] is not None, r[2] or "", r[0]))
+    want = {}
+    for position, r in enumerate(ordered):
+        same = [x for x in ordered if x[1] == r[1]]
+        k = same.index(r)
+        prev = same[k - 1][3] if k else None
+        want[r[0]] = (k + 1, prev, k == len(same) - 1)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["attempt_number"], r["previous_total_score"], r["is_latest"]) == want[r["sat_score_id"]]
