@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import race_label
+from .functions import date_prefix, race_label
 from .layout import FEED_COLUMNS, RACE_FLAG_COLUMNS
 from .operators import clean as cleaning
 from .operators import load as loading
@@ -137,8 +137,17 @@ def replaced_score_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivery: rows that landed over 90 days after their test date, and which became a latest attempt."""
-    return _late_rows_by_delivery(_staged(spark, folder), read_table(spark, folder, "feed_deliveries"))
+    """Per delivery: rows that landed over 90 days after their test date, and which became a latest attempt.
+
+    Only the vendor id and test date are cleaned and typed, with the same rules
+    as the staged feed, so the scan reads three columns.
+    """
+    cleaned = cleaning.clean_feed(_raw_feed(spark, folder).select("delivery_id", "cb_id", "latest_sat_date"))
+    keyed = cleaned.select(
+        "delivery_id", typed.vendor_id().alias("c"),
+        F.struct(date_prefix("latest_sat_date").alias("date")).alias("latest_key"),
+    )
+    return _late_rows_by_delivery(keyed, read_table(spark, folder, "feed_deliveries"))
 
 
 def resend_report(spark: SparkSession, folder: str) -> DataFrame:
