@@ -34,3 +34,13 @@ def test_report_scan_prunes_columns(spark, data_root):
     df = jobs.gender_performance(spark, f"{data_root}/sf0.001")
     plan = plan_text(df)
     assert "email" not in plan and "street_line1" not in plan
+
+
+def test_score_history_splits_long_histories_by_range(spark, data_root):
+    plan = plan_text(jobs.score_history_per_student(spark, f"{data_root}/sf0.001"))
+    assert "rangepartitioning(student_id" in plan
+
+
+def test_late_row_report_reads_three_feed_columns(spark, data_root):
+    plan = plan_text(jobs.late_row_report(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<delivery_id:bigint,cb_id:string,latest_sat_date:string>" in plan
