@@ -14,7 +14,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ _split_ascii = re.compile(SPLIT.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0
                           .replace(" ?0-9+", " ?[0-9]+"), re.ASCII).findall
 
 #: Pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Texts whose new pre-tokens are merged in one call.
 TOGETHER = 200
 
@@ -90,10 +89,11 @@ class Encoder:
             whole = self.known.get(own)
             self.ids[token] = struct.pack(f"<{len(ids)}I", *ids) if whole is None else struct.pack("<I", whole)
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; new pre-tokens are merged for ``TOGETHER`` texts at a time."""
-        for group in batched(texts, TOGETHER):
-            cut = [(_split_ascii if text.isascii() else _split)(text) for text in (t or "" for t in group)]
+        for start in range(0, len(texts), TOGETHER):
+            group = (t or "" for t in texts.slice(start, TOGETHER).to_pylist())
+            cut = [(_split_ascii if text.isascii() else _split)(text) for text in group]
             if len(self.ids) > REMEMBERED:
                 self.ids.clear()
             fresh = set().union(*cut).difference(self.ids)
@@ -102,6 +102,11 @@ class Encoder:
                 yield b"".join(map(self.ids.__getitem__, tokens))
 
 
+def decode(pieces: list[bytes], packed: bytes | None) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
 class Tokenizer:
     """Columns that encode texts and decode ids; the vocabulary (a fixed file) is sent to the tasks once."""
 
@@ -120,7 +125,7 @@ class Tokenizer:
         def ids(texts: pa.Array) -> pa.Array:
             if not made:
                 made.append(Encoder(*sent.value))
-            return pa.array(list(made[0].encode(texts.to_pylist())), pa.binary())
+            return pa.array(made[0].encode(texts), pa.binary())
 
         return ids.asNondeterministic()(text)
 
@@ -130,7 +135,20 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def octets(packed: pa.Array) -> pa.Array:
-            piece = sent.value[0].__getitem__
-            return pa.array([b"".join(map(piece, np.frombuffer(p or b"", "<u4").tolist())) for p in packed.to_pylist()], pa.binary())
+            return pa.array((decode(sent.value[0], p.as_py()) for p in packed), pa.binary())
 
         return octets(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ids and, as ``decoded``, the bytes they decode to, made in one worker a task."""
+        sent, made = self._sent, []
+
+        @F.arrow_udf("struct<ids:binary,decoded:binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            if not made:
+                made.append(Encoder(*sent.value))
+            ids = pa.array(made[0].encode(texts), pa.binary())
+            decoded = pa.array((decode(sent.value[0], p.as_py()) for p in ids), pa.binary())
+            return pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+        return both.asNondeterministic()(text)

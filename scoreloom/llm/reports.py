@@ -40,11 +40,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the bytes they decode to."""
-    tokenizer = bpe.Tokenizer(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    docs = read_table(spark, folder, "documents")
+    encoded = docs.select("doc_id", bpe.Tokenizer(spark).round_trip(F.col("text")).alias("t"))
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,10 +112,10 @@ def test_tokens_equal_those_of_another_encoder(spark):
     other = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
     texts = ["Hello  world's\n\n  end ", "ünïcode ١٢ 　 日本語 \x1c\x85x", "", None, "a" * 5000, "<unk> <|endoftext|> ▁x", "\x00\t\t1234 ", "It'S it's"]
     tokenizer = bpe.Tokenizer(spark)
-    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).select("text", tokenizer.encode(F.col("text")).alias("ids"))
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).select("text", tokenizer.encode(F.col("text")).alias("ids"), tokenizer.round_trip(F.col("text")).alias("both"))
     for row in rows.select("*", tokenizer.decode(F.col("ids")).alias("back")).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == other.encode_ordinary(row["text"] or "")
-        assert row.back.decode() == (row["text"] or "")
+        assert row.back.decode() == (row["text"] or "") and tuple(row.both) == (row.ids, row.back)
 
 
 def test_shards_are_contiguous_and_balanced(spark):
