@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import date_prefix, race_label
+from .functions import blank_to_null, date_prefix, race_label
 from .layout import FEED_COLUMNS, RACE_FLAG_COLUMNS
 from .operators import clean as cleaning
 from .operators import load as loading
@@ -108,10 +108,16 @@ def attempt_rows(spark: SparkSession, folder: str) -> DataFrame:
 # -- the staged feed and matching ---------------------------------------------
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     """The whole sat_feed cleaned once, written as staging, and typed as one staged feed in landing order."""
-    cleaned = cleaning.clean_feed(spread(staged_feed(spark, folder)))
+    cleaned = cleaning.clean_feed(staged_feed(spark, folder))
     return nightly.write_staged_feed(spark, cleaned, new_scratch_dir(spark, "staging"))
 
 
+def _feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed vendor id, school code and school name of each feed row; cleaning leaves these three as they are."""
+    return _raw_feed(spark, folder).select(
+        typed.vendor_id().alias("c"), typed.school_code().alias("a"), blank_to_null("ai_name").alias("school_name"))
+
+
 def dedupe_feed_students(spark: SparkSession, folder: str) -> DataFrame:
     return loading.feed_students(_staged(spark, folder)).withColumnRenamed("student_id", "student_code")
 
@@ -123,16 +129,16 @@ def latest_feed_row_per_student(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def any_key_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _any_key_matches(read_table(spark, folder, "sat_student"), _staged(spark, folder))
+    return _any_key_matches(read_table(spark, folder, "sat_student"), _feed_keys(spark, folder))
 
 
 def surviving_students(spark: SparkSession, folder: str) -> DataFrame:
-    return loading.surviving_students(read_table(spark, folder, "sat_student"), _staged(spark, folder), "either_key")
+    return loading.surviving_students(read_table(spark, folder, "sat_student"), _feed_keys(spark, folder), "either_key")
 
 
 def replaced_score_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _replaced_score_rows(
-        read_table(spark, folder, "sat_scores"), read_table(spark, folder, "sat_student"), _staged(spark, folder)
+        read_table(spark, folder, "sat_scores"), read_table(spark, folder, "sat_student"), _feed_keys(spark, folder)
     )
 
 
@@ -164,7 +170,7 @@ def _student_load(spark: SparkSession, folder: str, matching: str):
 
 
 def load_schools(spark: SparkSession, folder: str) -> DataFrame:
-    return loading.load_schools(read_table(spark, folder, "sat_schools"), _staged(spark, folder))
+    return loading.load_schools(read_table(spark, folder, "sat_schools"), _feed_keys(spark, folder))
 
 
 def load_students(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,7 +174,9 @@ def load_scores(prior: DataFrame, staged: DataFrame, students: StudentLoad, next
     numbered = joined.withColumn("_copy", F.row_number().over(per_line) - 1).withColumn(
         "_position", F.col("_offset") + F.col("line_no")
     )
-    width = (numbered.agg(F.max("_copy").alias("m")).first()["m"] or 0) + 1
+    holders = new.groupBy("_cb").count().agg(F.max("count")).first()[0] or 1
+    copies = attempts.groupBy("delivery_id", "line_no").count().agg(F.max("count")).first()[0] or 1
+    width = holders * copies  # no line gives more attempts than this
     added = numbered.select(
         (F.lit(next_score_id) + F.col("_position") * F.lit(width) + F.col("_copy")).alias("sat_score_id"),
         "student_id",

@@ -73,13 +73,12 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.unionByName(rows.join(existing, rows[key] == existing["_existing"], "left_anti"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the default parallelism when they arrive in fewer partitions.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread the rows of a table held in fewer files than there are cores.
 
-    Cleaning is CPU-bound per row.  A large input already arrives in many
-    file splits and is left as it is; a feed held in one small file would
-    otherwise be cleaned by a single task.  Round-robin repartitioning is
-    deterministic on retry, because Spark sorts rows before distributing them.
+    Cleaning is CPU-bound per row, so a feed in one small file would keep a
+    single task busy.  A table in many files already arrives in many tasks
+    and is left as it is.  Only file names are looked at; nothing runs.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(target) if len(scan.inputFiles()) < target else scan

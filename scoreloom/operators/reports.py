@@ -170,7 +170,7 @@ def unreported_students(students: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def score_history(students: DataFrame, scores: DataFrame, partitions: int | None = None) -> DataFrame:
+def score_history(students: DataFrame, scores: DataFrame) -> DataFrame:
     """Every attempt of every student in test-date order, with the change from the previous attempt.
 
     Attempts are numbered in the order that makes the last one the latest
@@ -179,19 +179,17 @@ def score_history(students: DataFrame, scores: DataFrame, partitions: int | None
     the total of the attempt just before, NULL for a first attempt.  Attempts
     whose student row is missing keep NULL keys.
 
-    A student's history is numbered without putting it in one task: attempts
-    are range-partitioned on (student, date, id), so a student with a very
-    long history spans several partitions; each partition numbers its slice,
-    and a window over one row per (student, partition) adds the counts of the
-    student's earlier slices and carries the last total across each boundary.
+    A long history is numbered without putting it in one task: its slices are
+    the months of the test dates, whose order agrees with that of the dates.
+    Each slice numbers its own attempts, and a window over one row per
+    student and month adds the counts of earlier months and carries the last
+    total across each boundary.
     """
-    n = partitions or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     date_first = F.col("assessment_date").asc_nulls_first()
     ranged = (
         scores.where(F.col("student_id").isNotNull())
         .select("student_id", "sat_score_id", "assessment_date", "total_score")
-        .repartitionByRange(n, F.col("student_id"), date_first, F.col("sat_score_id"))
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_part", F.substring(F.coalesce("assessment_date", F.lit("")), 1, 7))
     )
     in_slice = Window.partitionBy("_part", "student_id").orderBy(date_first, F.col("sat_score_id"))
     numbered = ranged.select(

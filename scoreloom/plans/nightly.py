@@ -23,7 +23,7 @@ from ..operators.load import (
     load_scores,
     load_students,
 )
-from ..operators.relational import next_ids, spread
+from ..operators.relational import next_ids
 from ..operators.typed import stage_feed
 from ..sources.store import TableStore
 
@@ -81,7 +81,7 @@ def apply_feed(spark: SparkSession, store: TableStore, feed: DataFrame, version:
     require_rows(feed)
     prior = store.tables()
     staging = store.version_path(version, "_staging")
-    staged = write_staged_feed(spark, feed if already_clean else clean_feed(spread(feed)), staging)
+    staged = write_staged_feed(spark, feed if already_clean else clean_feed(feed), staging)
 
     schools = load_schools(prior["sat_schools"], staged)
     bases = next_ids({"student": (prior["sat_student"], "sat_student_id"), "score": (prior["sat_scores"], "sat_score_id")})

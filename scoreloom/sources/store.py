@@ -59,21 +59,17 @@ class TableStore:
         versions = self.published_versions()
         return versions[-1] if versions else None
 
-    def find_published(self, prefix: str) -> str | None:
-        """The published version whose name starts with ``prefix``, if any."""
-        for name in self.published_versions():
-            if name.startswith(prefix):
-                return name
-        return None
+    def find_tagged(self, tag: str) -> str | None:
+        """The published version that :meth:`new_version` named with ``tag``, if any."""
+        return next((name for name in self.published_versions() if name.split("-", 1)[1].startswith(f"{tag}-")), None)
 
     def next_sequence(self) -> int:
         versions = self.published_versions()
         return int(versions[-1].split("-", 1)[0]) + 1 if versions else 1
 
-    def new_version(self, tag: str, sequence: int | None = None) -> str:
-        """A fresh version name: zero-padded sequence, tag and a unique attempt suffix."""
-        seq = self.next_sequence() if sequence is None else sequence
-        return f"{seq:010d}-{tag}-{uuid.uuid4().hex[:8]}"
+    def new_version(self, tag: str) -> str:
+        """A fresh version name: the next sequence number, the tag and a unique attempt suffix."""
+        return f"{self.next_sequence():010d}-{tag}-{uuid.uuid4().hex[:8]}"
 
     def version_path(self, version: str, table: str | None = None) -> str:
         parts = [self.root, VERSIONS, version] + ([table] if table else [])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..layout import CORE_TABLES, FEED_COLUMNS
+from ..operators.relational import spread
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,7 +34,7 @@ def with_feed_order(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def staged_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All of ``sat_feed`` as one staged feed, with its feed order."""
-    feed = read_table(spark, folder, "sat_feed").select("delivery_id", "line_no", *FEED_COLUMNS)
+    feed = spread(read_table(spark, folder, "sat_feed").select("delivery_id", "line_no", *FEED_COLUMNS))
     return with_feed_order(feed, read_table(spark, folder, "feed_deliveries"))
 
 

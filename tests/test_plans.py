@@ -36,9 +36,24 @@ def test_report_scan_prunes_columns(spark, data_root):
     assert "email" not in plan and "street_line1" not in plan
 
 
-def test_score_history_splits_long_histories_by_range(spark, data_root):
-    plan = plan_text(jobs.score_history_per_student(spark, f"{data_root}/sf0.001"))
-    assert "rangepartitioning(student_id" in plan
+def test_score_history_is_whole_without_reused_exchanges(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    want = jobs.read_table(spark, folder, "sat_scores").where("student_id is not null").count()
+    reused = jobs.score_history_per_student(spark, folder)
+    rows = reused.collect()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        alone = jobs.score_history_per_student(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert len(rows) == want and sorted(map(repr, rows)) == sorted(map(repr, alone))
+    assert "hashpartitioning(_part" in plan_text(reused)  # a long history spans several tasks
+
+
+@pytest.mark.parametrize("name", ["any_key_matches", "surviving_students", "replaced_score_rows", "load_schools"])
+def test_key_checks_read_only_the_columns_they_use(spark, data_root, name):
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "latest_sat_total" not in plan and "_staging" not in plan and "gender" not in plan
 
 
 def test_late_row_report_reads_three_feed_columns(spark, data_root):

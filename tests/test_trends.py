@@ -29,7 +29,7 @@ def test_history_orders_attempts_and_marks_the_latest(spark):
     assert [got[i]["attempt_number"] for i in (11, 10, 12, 13)] == [1, 2, 3, 4]
     assert [got[i]["previous_total_score"] for i in (11, 10, 12, 13)] == [None, 900, 1100, 1200]
     assert [got[i]["total_change"] for i in (11, 10, 12, 13)] == [None, 200, 100, None]
-    assert [sid for sid, r in got.items() if r["is_latest"]] == [13, 20, 30]
+    assert {sid for sid, r in got.items() if r["is_latest"]} == {13, 20, 30}
     assert got[30]["cb_id"] is None and got[30]["sat_student_id"] == 3
     latest = {r["sat_score_id"] for r in reports.latest_attempts(scores).collect()}
     assert latest == {13, 20, 30}
@@ -59,7 +59,7 @@ def test_history_of_one_student_spread_over_partitions(spark):
     rows = [(i, 7, None if i % 11 == 0 else f"2023-01-{1 + i % 5:02d}", 900 + i) for i in range(1, 400)]
     rows += [(1000 + i, 8, "2023-02-01", None if i == 2 else 1000 + i) for i in range(3)]
     scores = _scores(spark, rows)
-    got = reports.score_history(_students(spark), scores, partitions=8).collect()
+    got = reports.score_history(_students(spark), scores).collect()
     ordered = sorted(rows, key=lambda r: (r[1], r[2] is not None, r[2] or "", r[0]))
     want = {}
     for position, r in enumerate(ordered):
