@@ -136,7 +136,8 @@ def benchmark_passages(text: Column, benchmark: DataFrame, window: int = 10, blo
 
     Null and empty texts have no words.  Items with a null or empty text are
     never found; rows that share an id are one item, and a null id counts as
-    an empty one.  Item ids are returned as sorted strings.
+    an empty one.  Item ids are returned as sorted strings.  Marked as not
+    deterministic, so that Spark searches once however often the result is used.
     """
     context = benchmark.sparkSession.sparkContext
     blocks = [context.broadcast(b) for b in phrase_blocks(benchmark, window, block_phrases, item_id, item_text)]
@@ -147,7 +148,7 @@ def benchmark_passages(text: Column, benchmark: DataFrame, window: int = 10, blo
         held = [b.value for b in blocks] or [Phrases({}, {1: (np.zeros((0, 1), np.int32), [])})]
         return pa.array(search_shard(shard, held), _ARROW_RESULT)
 
-    return search(text)
+    return search.asNondeterministic()(text)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
