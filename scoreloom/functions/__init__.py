@@ -10,7 +10,7 @@ from .codes import (
     race_label,
     three_state_flag,
 )
-from .dates import date_prefix, normalize_date, normalize_month
+from .dates import date_prefix, is_real_date, normalize_date, normalize_month
 from .rounding import exact_mean, exact_sum, round_ratio
 from .text import blank_to_null, default_when_blank, strip_unicode, trim_spaces
 
@@ -20,6 +20,7 @@ __all__ = [
     "default_when_blank",
     "exact_mean",
     "exact_sum",
+    "is_real_date",
     "lenient_double",
     "lenient_long",
     "normalize_date",

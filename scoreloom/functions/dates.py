@@ -87,3 +87,10 @@ def date_prefix(c: Column | str) -> Column:
     """Stored date text: NULL when blank after trimming spaces, else the first ten characters untrimmed."""
     c = col_of(c)
     return F.when(F.coalesce(trim_spaces(c), F.lit("")) != "", F.substring(c, 1, 10))
+
+
+def is_real_date(c: Column | str) -> Column:
+    """Whether text is a calendar date written YYYY-MM-DD; False for NULL."""
+    c = col_of(c)
+    real = c.rlike(ISO_DAY_SHAPE) & ~c.startswith("0000") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return F.coalesce(real, F.lit(False))

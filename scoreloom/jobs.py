@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import blank_to_null, date_prefix, race_label
-from .layout import FEED_COLUMNS, RACE_FLAG_COLUMNS
+from .layout import FEED_COLUMNS, RACE_FLAG_COLUMNS, SCORE_FIELDS
+from .operators import attempts, feed_checks
 from .operators import clean as cleaning
 from .operators import load as loading
 from .operators import reports, typed
@@ -32,6 +33,13 @@ from .sources.tables import read_core_tables, read_table, staged_feed
 IDS = ("delivery_id", "line_no")
 
 
+def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once to a new scratch folder and read back, so that several readers share one pass."""
+    path = new_scratch_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- cleaning ---------------------------------------------------------------
 def _raw_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sat_feed")
@@ -161,6 +169,39 @@ def resend_report(spark: SparkSession, folder: str) -> DataFrame:
     return _resend_report(read_table(spark, folder, "feed_deliveries"), _raw_feed(spark, folder))
 
 
+def reconcile_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed row's total and section scores, filled where possible; contradictions also go to their own table."""
+    checked = _written(spark, feed_checks.reconciled_scores(_raw_feed(spark, folder)), "reconciled-scores")
+    _written(spark, checked.where("status = 'conflict'"), "score-conflicts")
+    return checked
+
+
+def recover_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor ids for feed rows that lack one, found by name and birth date."""
+    people = _written(spark, feed_checks.people_of_rows(_raw_feed(spark, folder)), "people")
+    return feed_checks.recovered_ids(people, read_table(spark, folder, "sat_student"))
+
+
+def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor codes and dates that cleaning discards or cannot read."""
+    return feed_checks.cleaning_losses(_raw_feed(spark, folder), read_table(spark, folder, "feed_deliveries"))
+
+
+def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of each raw vendor file that are new, gone or moved since the previous file."""
+    return feed_checks.layout_drift(read_table(spark, folder, "feed_lines"), read_table(spark, folder, "feed_deliveries"))
+
+
+def merge_attempt_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All attempts ever delivered or stored, each once, so that no delivery erases earlier ones."""
+    sources = [source for _, source, _ in SCORE_FIELDS]
+    cleaned = _written(spark, cleaning.clean_feed(_raw_feed(spark, folder).select(*IDS, "cb_id", *sources)), "attempt-rows")
+    values = [typed.typed_value(rule, source).alias(name) for name, source, rule in SCORE_FIELDS]
+    landed = read_table(spark, folder, "feed_deliveries").select("delivery_id", "landed_at")
+    fed = cleaned.where(typed.is_attempt()).select(*IDS, typed.vendor_id().alias("cb_id"), *values).join(landed, "delivery_id", "left")
+    return attempts.merged_attempts(fed, read_table(spark, folder, "sat_student"), read_table(spark, folder, "sat_scores"))
+
+
 # -- table loads (not written) ----------------------------------------------------
 def _student_load(spark: SparkSession, folder: str, matching: str):
     prior = read_core_tables(spark, folder)
@@ -275,6 +316,18 @@ def cohort_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_trend(_profile(read_core_tables(spark, folder)))
 
 
+def superscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's best total, superscore and its percentile in the cohort."""
+    t = read_core_tables(spark, folder)
+    return attempts.superscores(t["sat_student"], t["sat_demographics"], t["sat_scores"])
+
+
+def school_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's retest totals against those expected from the same students' previous totals."""
+    t = read_core_tables(spark, folder)
+    return attempts.school_growth(t["sat_student"], t["sat_demographics"], t["sat_schools"], t["sat_scores"])
+
+
 def refresh_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the six SQL report views over the current tables and count their rows."""
     reports.register_report_views(spark, read_core_tables(spark, folder))
