@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import blank_to_null, date_prefix, race_label
-from .layout import FEED_COLUMNS, RACE_FLAG_COLUMNS, SCORE_FIELDS
+from .layout import CLEANED_COLUMNS, FEED_COLUMNS, RACE_FLAG_COLUMNS, SCORE_FIELDS
 from .operators import attempts, feed_checks
 from .operators import clean as cleaning
 from .operators import load as loading
@@ -83,7 +83,8 @@ def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def reclean_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned values a second pass would change (the reason a feed is cleaned only once)."""
-    return cleaning.reclean_changes(_cleaned(spark, folder))
+    once = cleaning.clean_feed(_raw_feed(spark, folder).select(*IDS, *CLEANED_COLUMNS))
+    return cleaning.reclean_changes(_written(spark, once, "clean-once"))
 
 
 # -- typing -----------------------------------------------------------------

@@ -83,15 +83,13 @@ def to_long(df: DataFrame, id_columns: Iterable[str], columns: Iterable[str] = F
 def reclean_changes(cleaned: DataFrame, id_columns: Iterable[str] = ("delivery_id", "line_no")) -> DataFrame:
     """Values a second cleaning pass would change, one row per row and changed column."""
     ids = list(id_columns)
+    kept = [F.col(name).alias(f"{name} before") for name in CLEANED_COLUMNS]
+    twice = clean_feed(cleaned.select(*ids, *CLEANED_COLUMNS, *kept))
     pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("first_pass"),
-            cleaning_rule(name)(F.col(name)).alias("second_pass"),
-        )
+        F.struct(F.lit(name).alias("column_name"), F.col(f"{name} before").alias("first_pass"), F.col(name).alias("second_pass"))
         for name in CLEANED_COLUMNS
     ]
     return (
-        cleaned.select(*ids, F.inline(F.array(*pairs)))
+        twice.select(*ids, F.inline(F.array(*pairs)))
         .where(~F.col("first_pass").eqNullSafe(F.col("second_pass")))
     )

@@ -62,17 +62,6 @@ def distinct_keys(df: DataFrame, source: str, alias: str) -> DataFrame:
     return df.where(F.col(source).isNotNull()).select(F.col(source).alias(alias)).distinct()
 
 
-def anti_by_key(table: DataFrame, key: str, values: DataFrame, value_col: str) -> DataFrame:
-    """Rows of ``table`` whose ``key`` is not among ``values``; a NULL key never matches."""
-    return table.join(values, table[key] == values[value_col], "left_anti")
-
-
-def insert_if_absent(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Add the rows whose key is not already in ``table``; existing rows win."""
-    existing = table.select(F.col(key).alias("_existing"))
-    return table.unionByName(rows.join(existing, rows[key] == existing["_existing"], "left_anti"))
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Spread the rows of a table held in fewer files than there are cores.
 

@@ -112,12 +112,6 @@ def attempt_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def latest_order_key() -> Column:
-    """Order of feed rows for "most recent": test date text (NULL last), then feed order."""
-    d = date_prefix("latest_sat_date")
-    return F.struct(d.isNotNull().alias("has_date"), d.alias("date"), F.col("feed_order").alias("seq"))
-
-
 def stage_feed(cleaned: DataFrame) -> DataFrame:
     """The staged feed every table load reads: keys, order and all typed values.
 

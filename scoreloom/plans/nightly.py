@@ -149,23 +149,21 @@ def natural_key_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def compare_versions(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
     """Per table: row counts of two versions and whether they agree up to generated ids.
 
-    Both versions and their multiset difference are tagged and counted in
-    one aggregate per table.
+    Rows of both versions are grouped by all their columns once; a table is
+    the same when every group has as many rows in either version.
     """
     k1, k2 = natural_key_tables(first), natural_key_tables(second)
     parts = []
     for position, (label, name) in enumerate(SUMMARY_LABELS):
-        diff = k1[name].exceptAll(k2[name]).unionByName(k2[name].exceptAll(k1[name]))
-        tagged = (
-            first[name].select(F.lit("first").alias("_t"))
-            .unionByName(second[name].select(F.lit("second").alias("_t")))
-            .unionByName(diff.select(F.lit("diff").alias("_t")))
-        )
+        tagged = k1[name].withColumn("_second", F.lit(0)).unionByName(k2[name].withColumn("_second", F.lit(1)))
+        groups = tagged.groupBy(*k1[name].columns).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum("_second").alias("_in_second"))
+        in_first = F.col("_rows") - F.col("_in_second")
         parts.append(
-            tagged.agg(
-                F.count_if(F.col("_t") == "first").alias("rows_after_first"),
-                F.count_if(F.col("_t") == "second").alias("rows_after_second"),
-                (F.count_if(F.col("_t") == "diff") == 0).alias("same"),
+            groups.agg(
+                F.coalesce(F.sum(in_first), F.lit(0)).alias("rows_after_first"),
+                F.coalesce(F.sum("_in_second"), F.lit(0)).alias("rows_after_second"),
+                (F.count_if(in_first != F.col("_in_second")) == 0).alias("same"),
             ).select(F.lit(position).alias("_pos"), F.lit(label).alias("label"),
                      "rows_after_first", "rows_after_second", "same")
         )

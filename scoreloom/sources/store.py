@@ -102,11 +102,6 @@ class TableStore:
         fs.mkdirs(self._path(PUBLISHED))
         fs.create(self._path(PUBLISHED, version), False).close()
 
-    def write_version(self, version: str, tables: Mapping[str, DataFrame]) -> None:
-        for name in CORE_TABLES:
-            self.write_table(version, name, tables[name])
-        self.publish(version)
-
     def remove_own_folder(self, path: str) -> None:
         """Delete a folder this process created under the store root (such as a staging copy)."""
         if not path.startswith(self.root + "/"):
