@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .functions import blank_to_null, date_prefix, race_label
 from .layout import CLEANED_COLUMNS, FEED_COLUMNS, RACE_FLAG_COLUMNS, SCORE_FIELDS
-from .operators import attempts, feed_checks
+from .operators import attempts, feed_checks, groups
 from .operators import clean as cleaning
 from .operators import load as loading
 from .operators import reports, typed
@@ -203,6 +203,13 @@ def merge_attempt_history(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.merged_attempts(fed, read_table(spark, folder, "sat_student"), read_table(spark, folder, "sat_scores"))
 
 
+def student_group_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student's school, cohort, gender and race as dated versions."""
+    columns = ("cb_id", "ai_code", "cohort_year", "gender", "derived_aggregate_race_eth", "latest_sat_date")
+    cleaned = cleaning.clean_feed(_raw_feed(spark, folder).select(*IDS, *columns))
+    return groups.student_group_history(cleaned, read_table(spark, folder, "feed_deliveries"))
+
+
 # -- table loads (not written) ----------------------------------------------------
 def _student_load(spark: SparkSession, folder: str, matching: str):
     prior = read_core_tables(spark, folder)
@@ -317,6 +324,11 @@ def cohort_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_trend(_profile(read_core_tables(spark, folder)))
 
 
+def research_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Student-level scores for researchers, with no trait combination shared by fewer than ten students."""
+    return groups.research_extract(_profile(read_core_tables(spark, folder)))
+
+
 def superscores(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's best total, superscore and its percentile in the cohort."""
     t = read_core_tables(spark, folder)
@@ -367,8 +379,6 @@ def reload_idempotence(spark: SparkSession, folder: str) -> DataFrame:
     return nightly.compare_versions(first.tables, second.tables)
 
 
-
-
 # -- raw files --------------------------------------------------------------------
 def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tab-separated deliveries parsed by header name, one row per line and feed column."""
