@@ -27,17 +27,16 @@ from .plans.checks import replaced_score_rows as _replaced_score_rows
 from .plans.checks import resend_report as _resend_report
 from .plans.checks import shared_vendor_ids as _shared_vendor_ids
 from .session import new_scratch_dir
+from .sources import tsv
 from .sources.store import TableStore
-from .sources.tables import read_core_tables, read_table, staged_feed
+from .sources.tables import read_core_tables, read_table, staged_feed, stored
 
 IDS = ("delivery_id", "line_no")
 
 
 def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` written once to a new scratch folder and read back, so that several readers share one pass."""
-    path = new_scratch_dir(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+    """``rows`` written once to a new scratch folder and read back."""
+    return stored(rows, new_scratch_dir(spark, purpose))
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -342,8 +341,11 @@ def school_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_report_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the six SQL report views over the current tables and count their rows."""
-    reports.register_report_views(spark, read_core_tables(spark, folder))
+    """Register the six SQL report views and count their rows.
+
+    They read the newest version that loads have published in the folder, or its own tables before the first load.
+    """
+    reports.register_report_views(spark, TableStore(spark, folder, base=folder).tables())
     return reports.view_row_counts(spark)
 
 
@@ -387,12 +389,12 @@ def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines whose field count differs from their header's, written to their own table."""
-    return files.write_quarantine(spark, read_table(spark, folder, "feed_lines"), new_scratch_dir(spark, "quarantine"))
+    return files.write_quarantine(tsv.split_lines(read_table(spark, folder, "feed_lines")), new_scratch_dir(spark, "quarantine"))
 
 
 def clean_feed_file(spark: SparkSession, folder: str) -> DataFrame:
     """Clean each raw delivery file and write one cleaned file per accepted delivery."""
-    return files.clean_delivery_files(spark, read_table(spark, folder, "feed_lines"), new_scratch_dir(spark, "cleaned-files"))
+    return files.clean_delivery_files(read_table(spark, folder, "feed_lines"), new_scratch_dir(spark, "cleaned-files"))
 
 
 def feed_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

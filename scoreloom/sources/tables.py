@@ -19,6 +19,12 @@ def read_core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in CORE_TABLES}
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to a new folder and read back, so that several readers share one pass."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def with_feed_order(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Attach ``feed_order``: deliveries by landing time, then delivery id, then line.
 
