@@ -2,7 +2,9 @@
 
 Running text is full of words such as "the" or "que"; menus, footers and
 link lists are not.  Each common word is an anchor, and the content words
-that follow it make a chain.  The set of chains is the fingerprint.  Two sets
+that follow it make a chain.  Long stretches without an anchor, such as code,
+tables and other languages, make a chain at each of their words, so all of a
+text counts.  The set of chains is the fingerprint.  Two sets
 can only be as alike as their sizes allow, so a search for near-duplicates
 compares sets of similar size that share a rare chain.
 """
@@ -30,23 +32,34 @@ ANCHORS = (
     "también todo una uno y ya"
 ).split()
 
+#: Between words: anything but letters and digits, and both sides of a character of scripts written without spaces.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BETWEEN = rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
+
+#: In a string with 1 for each anchor and 0 for each other word: every 0 of a stretch of 8 or more, or of 4 or more that is the whole text.
+LONG_STRETCH = r"(?:(?=0{8})|(?=\A0{4,}+\z)|(?!\A)\G)0"
+
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     """The sorted set of hashed chains of a text.
 
     A chain is the last anchor before a content word, that word and the next
-    content word.  The start of a text counts as an anchor, and the last
-    chain may be one word short, so any text with a content word has a
-    chain.  Null, empty and wordless texts have none.
+    content word.  In a long stretch without anchors each word follows the one
+    before it in the same way.  The start of a text counts as an anchor, and
+    the last chain may be one word short, so any text with a content word has
+    a chain.  Null, empty and wordless texts have none.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN), lambda w: w != "")
 
     def chains(w: Column) -> Column:
-        follows = F.concat(F.array(F.lit("")), w)
-        pairs = F.filter(F.zip_with(w, F.slice(follows, F.lit(1), F.size(w)), lambda word, last: F.struct(word.alias("w"), last.alias("last"))),
-                         lambda p: ~p.w.isin(anchors))
+        follows = F.slice(F.concat(F.array(F.lit("")), w), F.lit(1), F.size(w))
+        flags = F.array_join(F.transform(w, lambda word: F.when(word.isin(anchors), "1").otherwise("0")), "")
+        marks = F.slice(F.split(F.regexp_replace(flags, LONG_STRETCH, "2"), ""), F.lit(1), F.size(w))
+        pairs = F.filter(F.zip_with(
+            F.zip_with(w, follows, lambda word, last: F.struct(word.alias("w"), last.alias("last"))), marks,
+            lambda p, mark: F.struct(p.w, p.last, mark.alias("mark"))), lambda p: p.mark != "1")
         return let(pairs, lambda content: F.zip_with(content, F.slice(content, F.lit(2), F.size(content)), lambda p, after: F.when(
-            p.last.isin(["", *anchors]), F.hash(p.last, p.w, after.w))))
+            (p.mark == "2") | p.last.isin(["", *anchors]), F.hash(p.last, p.w, after.w))))
 
     return F.array_sort(F.array_distinct(F.filter(let(words, chains), lambda h: h.isNotNull())))
 

@@ -100,6 +100,15 @@ def test_common_word_chains(spark):
     assert groups == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 4, 7: 7, 8: 7, 9: 9}
 
 
+def test_texts_without_common_words_count_as_a_whole(spark):
+    texts = ["Кошка сидела тихо возле двери пока хозяин читал старую книгу", "我们昨天在公园里看见一只白色的猫", "x1 = f2 ( y3 , z4 ) ; return x1 * 10 + y3", prose(random.Random(1), 40)]
+    texts += ["It is what it was. " + prose(random.Random(2), 40)]
+    pairs = [(t, t[: len(t) // 2] + " other7 words8 stand9 here6 instead5 today4") for t in texts]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(*(spotsigs.signatures(F.col(c)).alias(c) for c in "ab"))
+    for row in rows.select("a", spotsigs.likeness(F.col("a"), F.col("b")).alias("near")).collect():
+        assert len(row.a) >= 8 and 0 < row.near < 0.7
+
+
 def test_likeness(spark):
     pairs = [([1, 2, 3], [2, 3, 4]), ([], []), ([1], []), ([1, 2, 3, 4], [1])]
     rows = spark.createDataFrame(pairs, "a array<int>, b array<int>").select(spotsigs.likeness(F.col("a"), F.col("b")), spotsigs.likeness(F.col("a"), F.col("b"), 0.5))
