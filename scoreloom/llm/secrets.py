@@ -8,7 +8,7 @@ complete them stand nearby.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .spans import SPANS, as_spans, by_start, matches, replaced
@@ -25,6 +25,11 @@ WEAK = {
 }
 KINDS = ("assign", "access", "hex", *WEAK)
 
+#: What ends a block of settings, and what may stand between the start of a line and a setting: marks and a key.
+BLANK = r"\n[\x20\t\r]*+(?=\n)"
+HEADER = r"(?m)^\[[^\]\n]++\][\x20\t\r]*+$"
+SETTING = r"""\n[^\n\w]*(?:export\x20+|set\x20+)?[\w.-]*(?:["']?\x20*[:=]\x20*["']?)?$"""
+
 #: The part that each kind plays in a credential.
 ROLES = {"assign": "secret", "hex": "secret", "pass": "secret", "access": "name", "user": "name", "endpoint": "place"}
 
@@ -40,21 +45,50 @@ def weak_spans(text: Column) -> Column:
     return F.concat(*(as_spans(matches(text, pattern), kind) for kind, pattern in WEAK.items()))
 
 
-def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
-    """``text_key`` and ``linked``, the weak spans of each text that others within ``scope`` code points complete.
+def placed_parts(text: Column) -> Column:
+    """All spans of a text with ``setting``, whether they begin their line (after a key at most), and the breaks between blocks."""
+    lines = F.concat(F.lit("\n"), text)
+
+    def placed(span: Column) -> Column:
+        before = F.substring(lines, F.greatest(span.start - 98, F.lit(1)), F.least(span.start + 1, F.lit(100)))
+        return F.struct(span.alias("span"), before.rlike(SETTING).alias("setting"))
 
-    ``parts`` has a row for each span of a text.  A name needs a secret, a
-    secret needs a name or a place, and a place needs both.  Starts meet by
-    the stretch of text they lie in, so one long text spreads over many keys.
+    breaks = F.concat(as_spans(matches(text, BLANK), "blank"), as_spans(matches(text, HEADER), "header"))
+    return F.concat(F.transform(F.concat(strong_spans(text), weak_spans(text)), placed),
+                    F.transform(breaks, lambda span: F.struct(span.alias("span"), F.lit(False).alias("setting"))))
+
+
+def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
+    """``text_key`` and ``linked``, the weak spans of each text that others near them complete.
+
+    ``parts`` has a row for each of a text's ``placed_parts``.  A name needs
+    a secret, a secret needs a name or a place, and a place needs both.  Parts
+    are near if at most ``scope`` code points lie between them, or if both are
+    settings of one block, however long it is.  A block ends at a blank line,
+    or in a file with headers such as ``[main]`` at the next header.  Running
+    ends and starts replace a join of pairs, so many parts stay cheap.
     """
     role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    parts = parts.select("text_key", "span", role[F.col("span.kind")].alias("role"), F.floor(F.col("span.start") / scope).alias("stretch"))
-    weak = parts.where(F.col("span.kind").isin(*WEAK))
-    other = parts.select("text_key", F.col("span").alias("other"), F.col("role").alias("part"),
-                         F.explode(F.array(F.col("stretch") - 1, F.col("stretch"), F.col("stretch") + 1)).alias("stretch"))
-    near = weak.join(other, ["text_key", "stretch"]).where(F.abs(F.col("span.start") - F.col("other.start")) <= scope)
-    has = {part: F.max(F.col("part") == part) for part in ("name", "secret", "place")}
-    met = near.groupBy("text_key", "span", "role").agg(*(column.alias(part) for part, column in has.items()))
+    place = ("span.start", "span.end", "span.kind")
+    before = Window.partitionBy("text_key").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("text_key").orderBy(*(F.col(c).desc() for c in place)).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("text_key", "span", "setting", role[F.col("span.kind")].alias("role"))
+
+    def seen(kind: str) -> Column:
+        return F.coalesce(F.count_if(F.col("span.kind") == kind).over(before), F.lit(0))
+
+    roles = ("name", "secret", "place")
+    ends = [F.max(F.when(F.col("role") == r, F.col("span.end"))).over(before).alias(f"{r}_end") for r in roles]
+    starts = [F.min(F.when(F.col("role") == r, F.col("span.start"))).over(after).alias(f"{r}_start") for r in roles]
+    block = F.when(seen("header") > 0, -seen("header")).otherwise(seen("blank")).alias("block")
+    parts = parts.select("*", *ends, block).select("*", *starts).where("role is not null")
+    together = Window.partitionBy("text_key", "block", "setting")
+
+    def near(r: str) -> Column:
+        close = (F.col("span.start") - F.col(f"{r}_end") <= scope) | (F.col(f"{r}_start") - F.col("span.end") <= scope)
+        return F.coalesce(close, F.lit(False)) | (F.col("setting") & F.max(F.col("role") == r).over(together))
+
+    met = parts.select("text_key", "span", "role", *(near(r).alias(r) for r in roles)).where(F.col("span.kind").isin(*WEAK))
     complete = met.where("case role when 'name' then secret when 'secret' then name or place else name and secret end")
     return complete.groupBy("text_key").agg(F.collect_list("span").alias("linked"))
 
@@ -70,8 +104,8 @@ def with_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     found = docs.select(*keep, F.sha2(body, 256).alias("_text_key"), strong_spans(body).alias("strong"))
 
     hints = docs.select(body.alias("body")).where(F.col("body").rlike("|".join(WEAK.values())))
-    spans = hints.select(F.sha2("body", 256).alias("text_key"), F.concat(strong_spans(F.col("body")), weak_spans(F.col("body"))).alias("spans"))
-    parts = spans.where(F.size("spans") > 1).dropDuplicates(["text_key"]).select("text_key", F.explode("spans").alias("span"))
+    spans = hints.select(F.sha2("body", 256).alias("text_key"), placed_parts(F.col("body")).alias("spans"))
+    parts = spans.where(F.size("spans") > 1).dropDuplicates(["text_key"]).select("text_key", F.inline("spans"))
     linked = linked_parts(parts, scope)
 
     joined = found.join(linked, found["_text_key"] == linked["text_key"], "left")
