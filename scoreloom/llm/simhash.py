@@ -149,23 +149,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked like others and keep a row each.  A null id never names a
     component, which is null only if no row in it has an id.
     """
-    scratch_root(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print")).checkpoint()
+    rows = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print"))
+    return _grouped(rows).select("doc_id", "print", "component_id")
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id``, ``print`` and others) with ``root``, a fingerprint that only their component has, and ``component_id``."""
+    scratch_root(rows.sparkSession)
+    rows = rows.checkpoint()
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("least")).checkpoint()
     roots = components(links(prints))
     placed = prints.join(roots, prints["print"] == roots["node"], "left").select(
         "print", "least", F.coalesce("root", "print").alias("root"))
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    names = placed.join(named, "root").select("print", "component_id")
-    return rows.join(names, "print").select("doc_id", "print", "component_id")
+    return rows.join(placed.join(named, "root").select("print", "root", "component_id"), "print")
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, one for each id.
+    """One row of ``docs`` for each component: the one with the smallest id, a row without an id only if none has one.
 
-    Rows without an id can't be told apart and all stay.
+    Rows are told apart by id and text, so texts that share an id, or have
+    none, are kept or dropped each by its own component.
     """
-    found = near_duplicates(docs, doc_id, text, shingle)
-    keep = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(keep, docs[doc_id] == keep["_kept"], "left_semi").dropDuplicates([doc_id])
-    return named.unionByName(docs.where(F.col(doc_id).isNull()))
+    key = F.sha2(F.concat_ws(":", F.col(doc_id).isNull(), F.col(doc_id).cast("string"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 256)
+    found = _grouped(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print"), key.alias("key")))
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    columns = [docs[c] for c in docs.columns]
+    keyed = docs.select(F.struct(*columns).alias("_row"), key.alias("_key"))
+    kept = keyed.join(first.select(F.col("first.key").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(*(F.col("_row")[c].alias(c) for c in docs.columns))

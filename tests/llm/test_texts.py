@@ -86,7 +86,15 @@ def test_near_duplicate_groups_match_all_pairs(spark):
         roots = linked
     assert {r.doc_id: r.component_id for r in rows if r.doc_id} == roots
     kept = simhash.one_of_each(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*roots.values(), None}
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted({*roots.values()})
+
+
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    docs = spark.createDataFrame([(1, a), (1, b), (2, b), (None, c), (None, c), (None, d), (3, d), (3, d)], DOCS)
+    kept = simhash.one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (1, b), (0, c), (3, d)])
 
 
 def test_common_word_chains(spark):
