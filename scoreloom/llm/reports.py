@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_root
 from ..sources.tables import read_table
-from . import bpe, decontaminate, langid, pii, quality, secrets, sharding, simhash
+from . import bpe, decontaminate, langid, pii, quality, secrets, sharding, simhash, whitening, wordbpe
 from .spans import joined
 
 
@@ -47,6 +48,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of each document's ids and pieces under the tokenizer of lower-cased words."""
+    docs = read_table(spark, folder, "documents")
+    encoded = docs.select("doc_id", wordbpe.WordTokenizer(spark).round_trip(F.col("text")).alias("t"))
+    return encoded.select(
+        "doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of each document; a fifth of the labels is held out from learning."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
@@ -81,3 +91,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = langid.learn_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), langid.language(F.col("text"), models, spark).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.fits")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding, in steps of 1/256, on the four strongest components of all different ones.
+
+    Embeddings that are null or hold a null or an infinite entry are left out.
+    """
+    scratch_root(spark)
+    given = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    finite = F.forall("v", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    rows = given.where(finite).select("vec_id", F.transform("v", lambda c: F.floor(c * 256)).alias("x"))
+    different = rows.select("x").distinct().checkpoint()
+    model = whitening.learn_whitening(different, 4)
+    sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<bigint>")
+    away = F.aggregate(F.zip_with("x", sums, lambda x, s: x * model.count - s), F.lit(0).cast("long"), lambda total, d: total + d * d)
+    explained = F.array(*(F.lit(float(v / model.total)) for v in model.variances)).cast("array<double>")
+    white = rows.select("vec_id", away.alias("deviation"), F.posexplode(model.whitened(F.col("x"))).alias("k", "whitened"))
+    return white.select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("k")].alias("explained"), F.lit(whitening.identity_error(different, model)).alias("identity_error"))
