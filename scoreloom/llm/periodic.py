@@ -1,7 +1,7 @@
 """Find stretches of words that repeat with a fixed period, and cut the repetitions.
 
 Periods are searched by octave: those from ``s`` to under ``2 * s`` for each
-power of two ``s``.  A stretch with such a period that lasts for two periods
+power of two ``s``, and the shortest in one go.  A stretch with such a period that lasts for two periods
 crosses a boundary, a multiple of ``s``, and there it shows in two
 Z-functions: how far the words after the boundary go on like those a period
 later, and how far the words before it do.  So a text is dealt into
@@ -25,7 +25,7 @@ BATCH = 1 << 20
 PROBE = 4
 
 RUNS = "array<struct<start:bigint,period:bigint,length:bigint>>"
-_TILES = "text_key string, octave int, first bigint, words binary"
+_TILES = "text_key string, step bigint, least bigint, first bigint, words binary"
 _FRAGMENTS = "text_key string, period bigint, start bigint, end bigint"
 
 
@@ -36,23 +36,34 @@ def numbered(text: bytes) -> np.ndarray:
     return np.fromiter(map(table.__getitem__, words), np.int32, len(words))
 
 
-def tiles(words: np.ndarray, shortest: int, tile: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Octave, number of the first word, and words of each tile of a text.
+def octaves(n: int, shortest: int) -> Iterator[tuple[int, int]]:
+    """The step and the least period of each octave that ``n`` words have room for.
+
+    A run of ``shortest`` words crosses a boundary even if these lie half as
+    far apart as it is long, so all shorter periods belong to the first octave.
+    """
+    step, least = 1 << max(shortest // 2, 1).bit_length() - 1, 1
+    while n >= shortest and 2 * least <= n:
+        yield step, least
+        step, least = 2 * step, 2 * step
+
+
+def tiles(words: np.ndarray, shortest: int, tile: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Step, least period, number of the first word, and words of each tile of a text.
 
     A tile answers for the boundaries among ``tile`` words, or for four if
     they lie further apart, and holds a step of words before the first and
-    three after the last.  Places beyond the text hold negative numbers that
-    match nothing.
+    three after the last, or as many as are probed.  Places beyond the text
+    hold negative numbers that match nothing.
     """
-    n, octave = len(words), 0
-    while n >= shortest and 2 << octave <= n:
-        step = 1 << octave
-        held = max(tile // step, 4)
-        padded = np.concatenate((np.full(step, -1, np.int32), words, np.arange(-2, -2 - 4 * step, -1, dtype=np.int32)))
-        for first in range(0, n // step, held):
-            last = min(first + held, n // step)
-            yield octave, (first - 1) * step, padded[first * step : (last + 4) * step]
-        octave += 1
+    n = len(words)
+    for step, least in octaves(n, shortest):
+        held, margin = max(tile // step, 4), max(step, PROBE)
+        padded = np.concatenate((np.full(margin, -1, np.int32), words, np.arange(-2, -2 - 3 * step - margin, -1, dtype=np.int32)))
+        bounds = (n - least) // step + 1
+        for first in range(0, bounds, held):
+            last = min(first + held, bounds)
+            yield step, least, first * step - margin, padded[first * step : (last + 2) * step + 2 * margin]
 
 
 def z_function(words: list[int]) -> list[int]:
@@ -69,41 +80,42 @@ def z_function(words: list[int]) -> list[int]:
     return z
 
 
-def _primitive(z: list[int], step: int) -> np.ndarray:
+def _primitive(z: list[int], step: int, least: int) -> np.ndarray:
     """For each period of the octave, whether the words of that length after the boundary aren't themselves repetitions."""
     repeats = np.zeros(2 * step, bool)
     for p in range(1, step):
-        if p + z[p] >= step and not repeats[p]:
+        if z[p] >= p and not repeats[p]:
             repeats[2 * p : p + z[p] + 1 : p] = True
-    return ~repeats[step:]
+    return ~repeats[least:]
 
 
-def _beside(words: np.ndarray, bounds: np.ndarray, step: int) -> np.ndarray:
-    """Boundaries next to which some words match those a period of the octave later."""
-    probe, near = min(PROBE, (step + 1) // 2), []
+def _beside(words: np.ndarray, bounds: np.ndarray, step: int, least: int, shortest: int) -> np.ndarray:
+    """Boundaries next to which some words match those a period of the octave later, as half of those in a run must."""
+    matching = min(max(period, shortest - period) for period in range(least, min(2 * step, least + shortest)))
+    probe, near = min(PROBE, (matching + 1) // 2), []
     for way in (1, -1):
         at = bounds if way > 0 else bounds - 1
-        later = np.lib.stride_tricks.sliding_window_view(words, step)[at + step]
+        later = np.lib.stride_tricks.sliding_window_view(words, 2 * step - least)[at + least]
         row, period = np.nonzero(later == words[at][:, None])
         for k in range(1, probe):
             places = at[row] + way * k
-            same = words[places] == words[places + step + period]
+            same = words[places] == words[places + least + period]
             row, period = row[same], period[same]
         near.append(row)
     return bounds[np.unique(np.concatenate(near))]
 
 
-def solve(words: np.ndarray, bounds: np.ndarray, octave: int) -> np.ndarray:
+def solve(words: np.ndarray, bounds: np.ndarray, step: int, least: int, shortest: int) -> np.ndarray:
     """Rows of period, start and end: where words equal those a period later, up to a step to either side of each boundary."""
-    step, found = 1 << octave, [np.zeros((0, 3), np.int64)]
-    for at in _beside(words, bounds, step).tolist():
+    found = [np.zeros((0, 3), np.int64)]
+    for at in _beside(words, bounds, step, least, shortest).tolist():
         after = z_function(words[at : at + 3 * step].tolist())
         turned = words[at - step : at + 2 * step][::-1].tolist()
         before = z_function([*turned[2 * step :], -1, *turned])[step + 1 :]
-        forward = np.minimum(after[step : 2 * step], step)
-        backward = np.minimum(before[step:0:-1], step)
-        periods = np.flatnonzero((forward + backward > 0) & _primitive(after, step))
-        found.append(np.stack((periods + step, at - backward[periods], at + forward[periods]), axis=1))
+        forward = np.minimum(after[least : 2 * step], step)
+        backward = np.minimum(before[2 * step - least : 0 : -1], step)
+        periods = np.flatnonzero((forward + backward > 0) & _primitive(after, step, least))
+        found.append(np.column_stack((periods + least, at - backward[periods], at + forward[periods])))
     return np.concatenate(found)
 
 
@@ -124,13 +136,13 @@ def _dealt(batches: Iterator[pa.RecordBatch], shortest: int, tile: int) -> Itera
 
     def batch() -> pa.RecordBatch:
         columns = zip(*rows)
-        kinds = (pa.string(), pa.int32(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["text_key", "octave", "first", "words"])
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["text_key", "step", "least", "first", "words"])
 
     for given in batches:
         for key, text in zip(given.column(0).to_pylist(), given.column(1).cast(pa.binary())):
-            for octave, first, words in tiles(numbered(text.as_py()), shortest, tile):
-                rows.append((key, octave, first, words.tobytes()))
+            for step, least, first, words in tiles(numbered(text.as_py()), shortest, tile):
+                rows.append((key, step, least, first, words.tobytes()))
                 size += len(words)
                 if size > BATCH:
                     yield batch()
@@ -139,20 +151,21 @@ def _dealt(batches: Iterator[pa.RecordBatch], shortest: int, tile: int) -> Itera
         yield batch()
 
 
-def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solved(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
     """Fragments of all tiles that last for a period or reach the edge of their tile; tiles of an octave are solved together."""
     for given in batches:
-        octaves, firsts = (given.column(c).to_numpy() for c in (1, 2))
-        for octave in np.unique(octaves).tolist():
-            rows, step = np.flatnonzero(octaves == octave), 1 << octave
-            parts = [np.frombuffer(given.column(3)[int(r)].as_buffer(), np.int32) for r in rows]
+        steps, leasts, firsts = (given.column(c).to_numpy() for c in (1, 2, 3))
+        for step in np.unique(steps).tolist():
+            rows = np.flatnonzero(steps == step)
+            margin = max(step, PROBE)
+            parts = [np.frombuffer(given.column(4)[int(r)].as_buffer(), np.int32) for r in rows]
             sizes = np.array([len(p) for p in parts])
             starts = np.cumsum(sizes) - sizes
-            bounds = np.concatenate([np.arange(a + step, a + n - 3 * step, step) for a, n in zip(starts.tolist(), sizes.tolist())])
-            found = solve(np.concatenate(parts), bounds, octave)
+            bounds = np.concatenate([np.arange(a + margin, a + n - 2 * step - margin, step) for a, n in zip(starts.tolist(), sizes.tolist())])
+            found = solve(np.concatenate(parts), bounds, step, int(leasts[rows[0]]), shortest)
             found, tile = merged(found, np.searchsorted(starts, found[:, 1], side="right") - 1)
             period, start, end = found.T
-            edge = (start <= starts[tile]) | (end >= starts[tile] + sizes[tile] - 3 * step)
+            edge = (start <= starts[tile] + margin - step) | (end >= starts[tile] + sizes[tile] - 2 * step - margin)
             kept = (end - start >= period) | edge
             tile, shift = tile[kept], (firsts[rows] - starts)[tile[kept]]
             yield pa.RecordBatch.from_arrays(
@@ -169,7 +182,7 @@ def periodic_runs(texts: DataFrame, shortest: int = 12, tile: int = 8192) -> Dat
     text, and are joined as one.
     """
     dealt = texts.where("text is not null").select("text_key", "text").mapInArrow(lambda b: _dealt(b, shortest, tile), _TILES)
-    fragments = dealt.mapInArrow(_solved, _FRAGMENTS).distinct()
+    fragments = dealt.mapInArrow(lambda b: _solved(b, shortest), _FRAGMENTS).distinct()
     own = Window.partitionBy("text_key", "period").orderBy("start", "end")
     reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     fragments = fragments.withColumn("fresh", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
