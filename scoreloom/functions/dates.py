@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from .text import col_of, strip_unicode, trim_spaces
 
-# Month and day as Python's strptime reads them: one or two digits, and a day
-# may also be a space followed by one digit.
+# Month and day have one or two digits.
 _M = "(1[0-2]|0[1-9]|[1-9])"
-_D = "(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
+_D = "(3[01]|[12][0-9]|0[1-9]|[1-9])"
 
 # The vendor layouts, in the order they are tried: M/D/YYYY, M/D/YY, M-D-YYYY,
 # M-D-YY, YYYY-M-D, YYYY-M (day 01).  A text can match at most one of them,
@@ -48,7 +47,7 @@ def parse_vendor_date(s: Column) -> Column:
     day = F.when(mdy, F.regexp_extract(s, MONTH_DAY_YEAR, 3)).when(
         ymd, F.coalesce(F.nullif(F.regexp_extract(s, YEAR_MONTH_DAY, 3), F.lit("")), F.lit("01"))
     )
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(trim_spaces(day), 2, "0"))
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     real_date = F.try_to_date(iso, "yyyy-MM-dd").isNotNull() & (year.cast("int") >= 1)
     return F.when((mdy | ymd) & real_date, iso)
 

@@ -54,7 +54,7 @@ def reconciled_scores(feed: DataFrame) -> DataFrame:
 def _person(last: str, first: str, birth: Column) -> list[Column]:
     """Who a row is about: both names as compared, and the birth date, NULL unless it is a real one."""
     return [F.lower(strip_unicode(last)).alias("last"), F.lower(strip_unicode(first)).alias("first"),
-            F.try_to_date(birth, "yyyy-MM-dd").alias("born")]
+            F.when(is_real_date(birth), F.try_to_date(birth, "yyyy-MM-dd")).alias("born")]
 
 
 def people_of_rows(feed: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ feed.  Two matching rules are offered:
 Tables are immutable DataFrames: each load returns new DataFrames built from
 anti joins and unions, which a plan then writes as a new table version.
 Every join is an equi-join on pre-aggregated keys, so the either-key match
-never pairs a student with every row of its school.
+never pairs a student with every row of its school.  Where prior tables carry
+further columns, such as the slice a row is stored in, ``carried`` names them:
+prior rows keep theirs, and children take those of their new student.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..layout import (
@@ -81,14 +84,16 @@ def surviving_students(prior: DataFrame, staged: DataFrame, matching: str = "ven
 
 
 def load_students(prior: DataFrame, staged: DataFrame, next_student_id: int,
-                  matching: str = "vendor_id") -> StudentLoad:
+                  matching: str = "vendor_id", carried: Mapping[str, Column] | None = None) -> StudentLoad:
     """Delete the prior students the feed names, then insert the feed's students.
 
     A surviving prior row with the same (cb_id, student_id) as a new row,
     NULLs equal, is replaced as well.  Survivors keep their ids; new rows get
-    fresh ids from ``next_student_id`` upward.
+    fresh ids from ``next_student_id`` upward.  ``carried`` gives new students'
+    values of any further columns.
     """
-    prior = prior.select(*STUDENT_COLUMNS)
+    carried = carried or {}
+    prior = prior.select(*STUDENT_COLUMNS, *carried)
     pairs = feed_students(staged)
     survivors = surviving_students(prior, staged, matching)
     pair_keys = pairs.select(F.col("cb_id").alias("_c"), F.col("student_id").alias("_a"))
@@ -98,7 +103,7 @@ def load_students(prior: DataFrame, staged: DataFrame, next_student_id: int,
         "left_anti",
     )
     new_students = assign_ids(pairs, ["cb_id", "student_id"], next_student_id, "sat_student_id").select(
-        *STUDENT_COLUMNS
+        *STUDENT_COLUMNS, *(value.alias(name) for name, value in carried.items())
     )
     removed = prior.select("sat_student_id").join(survivors.select("sat_student_id"), "sat_student_id", "left_anti")
     return StudentLoad(survivors.unionByName(new_students), new_students, removed)
@@ -119,11 +124,11 @@ def newest_rows(staged: DataFrame, key: str) -> DataFrame:
 
 
 def load_demographics(prior: DataFrame, staged: DataFrame, students: StudentLoad,
-                      matching: str = "vendor_id") -> DataFrame:
+                      matching: str = "vendor_id", carried: Sequence[str] = ()) -> DataFrame:
     """Replace the demographics of removed students with each new student's newest feed row."""
     _check_matching(matching)
-    kept = drop_children(prior.select(*DEMOGRAPHICS_COLUMNS), students.removed_ids)
-    new = students.new_students.select("sat_student_id", "cb_id", "student_id")
+    kept = drop_children(prior.select(*DEMOGRAPHICS_COLUMNS, *carried), students.removed_ids)
+    new = students.new_students.select("sat_student_id", "cb_id", "student_id", *carried)
     by_c = newest_rows(staged, "c")
     picked = new.join(by_c, new["cb_id"] == by_c["_c"], "left")
     pick = F.col("_pick_c")
@@ -133,9 +138,9 @@ def load_demographics(prior: DataFrame, staged: DataFrame, students: StudentLoad
         pick = F.greatest(F.col("_pick_c"), F.col("_pick_a"))
     fields = [F.col(f"_pick.demo.{name}").alias(name) for name, _, _ in DEMOGRAPHICS_FIELDS]
     added = (
-        picked.select(F.col("sat_student_id").alias("student_id"), pick.alias("_pick"))
+        picked.select(F.col("sat_student_id").alias("student_id"), pick.alias("_pick"), *carried)
         .where(F.col("_pick").isNotNull())
-        .select("student_id", *fields)
+        .select("student_id", *fields, *carried)
     )
     return kept.unionByName(added)
 
@@ -156,7 +161,8 @@ def line_positions(staged: DataFrame) -> DataFrame:
     )
 
 
-def load_scores(prior: DataFrame, staged: DataFrame, students: StudentLoad, next_score_id: int) -> DataFrame:
+def load_scores(prior: DataFrame, staged: DataFrame, students: StudentLoad, next_score_id: int,
+                carried: Sequence[str] = ()) -> DataFrame:
     """Replace removed students' attempts with the feed's attempts of each new student.
 
     Attempts join new students on the vendor id under both matching rules; a
@@ -164,9 +170,9 @@ def load_scores(prior: DataFrame, staged: DataFrame, students: StudentLoad, next
     ids grow with feed order (``base + position * width + copy``), so a later
     feed row wins a tie on test date, as with ids assigned in insert order.
     """
-    kept = drop_children(prior.select(*SCORE_COLUMNS), students.removed_ids)
+    kept = drop_children(prior.select(*SCORE_COLUMNS, *carried), students.removed_ids)
     new = students.new_students.where(F.col("cb_id").isNotNull()).select(
-        F.col("sat_student_id").alias("student_id"), F.col("cb_id").alias("_cb")
+        F.col("sat_student_id").alias("student_id"), F.col("cb_id").alias("_cb"), *carried
     )
     attempts = staged.where("is_attempt").select("c", "delivery_id", "line_no", "score")
     joined = attempts.join(new, attempts["c"] == new["_cb"], "inner").join(line_positions(staged), "delivery_id")
@@ -180,7 +186,7 @@ def load_scores(prior: DataFrame, staged: DataFrame, students: StudentLoad, next
     added = numbered.select(
         (F.lit(next_score_id) + F.col("_position") * F.lit(width) + F.col("_copy")).alias("sat_score_id"),
         "student_id",
-        *[F.col(f"score.{name}").alias(name) for name, _, _ in SCORE_FIELDS],
+        *[F.col(f"score.{name}").alias(name) for name, _, _ in SCORE_FIELDS], *carried,
     )
     return kept.unionByName(added)
 

@@ -4,7 +4,8 @@ The staged feed (cleaned and typed once) is written next to the new version
 and read back by all four loads, which cuts the lineage and lets a lost
 executor recompute from files instead of from the raw feed.  Students are
 written before demographics and scores read them, so the ids the child
-tables point at are the ids stored.
+tables point at are the ids stored.  A load reads and writes only the slices
+of the tables that hold students it names.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..layout import CORE_TABLES
 from ..operators.clean import clean_feed
 from ..operators.load import (
     StudentLoad,
@@ -23,9 +23,9 @@ from ..operators.load import (
     load_scores,
     load_students,
 )
-from ..operators.relational import next_ids
+from ..operators.relational import distinct_keys
 from ..operators.typed import stage_feed
-from ..sources.store import TableStore
+from ..sources.store import SLICE, Contents, TableStore, slice_of
 
 SUMMARY_LABELS = (
     ("Students", "sat_student"),
@@ -43,9 +43,17 @@ class EmptyFeedError(ValueError):
 class LoadResult:
     version: str
     tables: dict[str, DataFrame]
+    contents: Contents
 
     def summary(self) -> DataFrame:
-        return load_summary(self.tables)
+        """:func:`load_summary` from the rows counted while the tables were written; nothing is scanned."""
+        spark = self.tables["sat_student"].sparkSession
+        counts = [(label, self.contents.rows(name)) for label, name in SUMMARY_LABELS]
+        return _with_line(spark.createDataFrame(counts, "label string, row_count bigint").coalesce(1))
+
+
+def _with_line(counts: DataFrame) -> DataFrame:
+    return counts.select("label", "row_count", F.concat("label", F.lit(": "), F.col("row_count").cast("string")).alias("line"))
 
 
 def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -60,15 +68,20 @@ def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.orderBy("_pos").select(
-        "label", "row_count", F.concat(F.col("label"), F.lit(": "), F.col("row_count").cast("string")).alias("line")
-    )
+    return _with_line(out.orderBy("_pos"))
 
 
-def require_rows(feed: DataFrame, what: str = "feed") -> None:
-    """Fail before anything is written when ``feed`` has no rows."""
-    if feed.isEmpty():
-        raise EmptyFeedError(f"{what} has no data rows")
+def touched_slices(staged: DataFrame, students: DataFrame, slices: int, matching: str) -> set[int]:
+    """The slices that hold a student named by the feed; there are never more than ``slices``.
+
+    By vendor id the feed alone tells.  The either-key rule also replaces all
+    students of a school, so the ids and codes of prior students are read.
+    """
+    found = staged.select(slice_of(F.col("c"), F.col("a"), slices).alias(SLICE)).distinct()
+    if matching == "either_key":
+        codes = distinct_keys(staged, "a", "_a")
+        found = found.union(students.join(codes, students["student_id"] == codes["_a"], "left_semi").select(SLICE).distinct())
+    return {row[0] for row in found.distinct().collect()}
 
 
 def apply_feed(spark: SparkSession, store: TableStore, feed: DataFrame, version: str,
@@ -76,38 +89,46 @@ def apply_feed(spark: SparkSession, store: TableStore, feed: DataFrame, version:
     """Load one feed (raw 61 columns plus delivery_id, line_no, feed_order) as ``version``.
 
     The version is published only after all four tables are written; the
-    prior version stays current if anything fails.
+    prior version stays current if anything fails.  A feed without rows raises
+    :class:`EmptyFeedError`; the staged copy tells, so the raw feed is read
+    once.  The staged copy goes when the load ends, however it ends.
     """
-    require_rows(feed)
-    prior = store.tables()
     staging = store.version_path(version, "_staging")
-    staged = write_staged_feed(spark, feed if already_clean else clean_feed(feed), staging)
-
-    schools = load_schools(prior["sat_schools"], staged)
-    bases = next_ids({"student": (prior["sat_student"], "sat_student_id"), "score": (prior["sat_scores"], "sat_score_id")})
-    student_base, score_base = bases["student"], bases["score"]
-
-    written: dict[str, DataFrame] = {}
-    written["sat_schools"] = store.write_table(version, "sat_schools", schools)
-    load = load_students(prior["sat_student"], staged, student_base, matching)
-    students = store.write_table(version, "sat_student", load.students)
+    try:
+        staged = write_staged_feed(spark, feed if already_clean else clean_feed(feed), staging)
+        if staged.isEmpty():
+            raise EmptyFeedError("the feed has no data rows")
+        return _load_staged(store, staged, version, matching)
+    finally:
+        store.remove_own_folder(staging)
+
+
+def _load_staged(store: TableStore, staged: DataFrame, version: str, matching: str) -> LoadResult:
+    before = store.contents()
+    touched = None
+    if before is not None:
+        touched = touched_slices(staged, store.read_slices(before, names=["sat_student"])["sat_student"], before.slices, matching)
+    prior, free = store.read_slices(before, touched), store.next_ids(before)
+    contents = Contents(store.slices) if before is None else before
+    own_slice = {SLICE: slice_of(F.col("cb_id"), F.col("student_id"), contents.slices)}
+
+    store.write_slices(version, "sat_schools", load_schools(prior["sat_schools"], staged).withColumn(SLICE, F.lit(0)), contents)
+    load = load_students(prior["sat_student"], staged, free["sat_student"], matching, own_slice)
+    store.write_slices(version, "sat_student", load.students, contents, touched)
+    students = store.read_slices(contents, touched, ["sat_student"])["sat_student"]
     stored = StudentLoad(
         students=students,
-        new_students=students.where(F.col("sat_student_id") >= student_base),
+        new_students=students.where(F.col("sat_student_id") >= free["sat_student"]),
         removed_ids=prior["sat_student"].select("sat_student_id").join(
             students.select("sat_student_id"), "sat_student_id", "left_anti"
         ),
     )
-    written["sat_student"] = students
-    written["sat_demographics"] = store.write_table(
-        version, "sat_demographics", load_demographics(prior["sat_demographics"], staged, stored, matching)
-    )
-    written["sat_scores"] = store.write_table(
-        version, "sat_scores", load_scores(prior["sat_scores"], staged, stored, score_base)
-    )
-    store.publish(version)
-    store.remove_own_folder(staging)
-    return LoadResult(version, {name: written[name] for name in CORE_TABLES})
+    demographics = load_demographics(prior["sat_demographics"], staged, stored, matching, [SLICE])
+    store.write_slices(version, "sat_demographics", demographics, contents, touched)
+    scores = load_scores(prior["sat_scores"], staged, stored, free["sat_scores"], [SLICE])
+    store.write_slices(version, "sat_scores", scores, contents, touched)
+    store.publish(version, contents)
+    return LoadResult(version, store.tables(version), contents)
 
 
 def write_staged_feed(spark: SparkSession, cleaned: DataFrame, path: str) -> DataFrame:

@@ -25,6 +25,12 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def laid_out_by_delivery(feed: DataFrame, path: str) -> DataFrame:
+    """``feed`` written with a folder for each delivery, so that reading one delivery opens its files alone."""
+    feed.hint("rebalance", F.col("delivery_id")).write.mode("errorifexists").partitionBy("delivery_id").parquet(path)
+    return feed.sparkSession.read.schema(feed.schema).parquet(path)
+
+
 def with_feed_order(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Attach ``feed_order``: deliveries by landing time, then delivery id, then line.
 

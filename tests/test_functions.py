@@ -35,6 +35,8 @@ CASES = [
     (normalize_date, "1/5-2004", "1/5-2004"),
     (normalize_date, "0/5/2004", "0/5/2004"),
     (normalize_date, "TBD", "TBD"),
+    (normalize_date, "1/ 5/2004", "1/ 5/2004"),
+    (normalize_date, "2004-1- 5", "2004-1- 5"),
     (normalize_month, "5/31/22", "2022-05"),
     (normalize_month, "2022-5", "2022-05"),
     (normalize_month, "2021-13-45", "2021-13"),
