@@ -25,10 +25,10 @@ WEAK = {
 }
 KINDS = ("assign", "access", "hex", *WEAK)
 
-#: What ends a block of settings, and what may stand between the start of a line and a setting: marks and a key.
+#: What ends a block of settings, and how a line begins before a setting: with marks and a key.
 BLANK = r"\n[\x20\t\r]*+(?=\n)"
 HEADER = r"(?m)^\[[^\]\n]++\][\x20\t\r]*+$"
-SETTING = r"""\n[^\n\w]*(?:export\x20+|set\x20+)?[\w.-]*(?:["']?\x20*[:=]\x20*["']?)?$"""
+LEAD = r"""\n[^\n\w]*+(?:(?:export|set)\x20++)?+(?:[\w.-]++["']?\x20*+[:=]\x20*+["']?)?+"""
 
 #: The part that each kind plays in a credential.
 ROLES = {"assign": "secret", "hex": "secret", "pass": "secret", "access": "name", "user": "name", "endpoint": "place"}
@@ -46,16 +46,9 @@ def weak_spans(text: Column) -> Column:
 
 
 def placed_parts(text: Column) -> Column:
-    """All spans of a text with ``setting``, whether they begin their line (after a key at most), and the breaks between blocks."""
-    lines = F.concat(F.lit("\n"), text)
-
-    def placed(span: Column) -> Column:
-        before = F.substring(lines, F.greatest(span.start - 98, F.lit(1)), F.least(span.start + 1, F.lit(100)))
-        return F.struct(span.alias("span"), before.rlike(SETTING).alias("setting"))
-
-    breaks = F.concat(as_spans(matches(text, BLANK), "blank"), as_spans(matches(text, HEADER), "header"))
-    return F.concat(F.transform(F.concat(strong_spans(text), weak_spans(text)), placed),
-                    F.transform(breaks, lambda span: F.struct(span.alias("span"), F.lit(False).alias("setting"))))
+    """All spans of a text, the breaks between blocks, and the beginning of each line up to its value."""
+    leads = F.transform(matches(F.concat(F.lit("\n"), text), LEAD), lambda m: F.struct(F.lit("lead").alias("kind"), (m.start - 1).alias("start"), (m.end - 1).alias("end")))
+    return F.concat(strong_spans(text), weak_spans(text), as_spans(matches(text, BLANK), "blank"), as_spans(matches(text, HEADER), "header"), leads)
 
 
 def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
@@ -64,7 +57,8 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     ``parts`` has a row for each of a text's ``placed_parts``.  A name needs
     a secret, a secret needs a name or a place, and a place needs both.  Parts
     are near if at most ``scope`` code points lie between them, or if both are
-    settings of one block, however long it is.  A block ends at a blank line,
+    settings of one block, however long it is; a setting begins its line,
+    after marks and a key at most.  A block ends at a blank line,
     or in a file with headers such as ``[main]`` at the next header.  Running
     ends and starts replace a join of pairs, so many parts stay cheap.
     """
@@ -72,7 +66,7 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     place = ("span.start", "span.end", "span.kind")
     before = Window.partitionBy("text_key").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("text_key").orderBy(*(F.col(c).desc() for c in place)).rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("text_key", "span", "setting", role[F.col("span.kind")].alias("role"))
+    parts = parts.select("text_key", "span", role[F.col("span.kind")].alias("role"))
 
     def seen(kind: str) -> Column:
         return F.coalesce(F.count_if(F.col("span.kind") == kind).over(before), F.lit(0))
@@ -81,7 +75,8 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     ends = [F.max(F.when(F.col("role") == r, F.col("span.end"))).over(before).alias(f"{r}_end") for r in roles]
     starts = [F.min(F.when(F.col("role") == r, F.col("span.start"))).over(after).alias(f"{r}_start") for r in roles]
     block = F.when(seen("header") > 0, -seen("header")).otherwise(seen("blank")).alias("block")
-    parts = parts.select("*", *ends, block).select("*", *starts).where("role is not null")
+    lead = F.max(F.when(F.col("span.kind") == "lead", F.col("span.end"))).over(before)
+    parts = parts.select("*", *ends, block, F.coalesce(lead >= F.col("span.start"), F.lit(False)).alias("setting")).select("*", *starts).where("role is not null")
     together = Window.partitionBy("text_key", "block", "setting")
 
     def near(r: str) -> Column:
@@ -105,7 +100,7 @@ def with_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
 
     hints = docs.select(body.alias("body")).where(F.col("body").rlike("|".join(WEAK.values())))
     spans = hints.select(F.sha2("body", 256).alias("text_key"), placed_parts(F.col("body")).alias("spans"))
-    parts = spans.where(F.size("spans") > 1).dropDuplicates(["text_key"]).select("text_key", F.inline("spans"))
+    parts = spans.dropDuplicates(["text_key"]).select("text_key", F.explode("spans").alias("span"))
     linked = linked_parts(parts, scope)
 
     joined = found.join(linked, found["_text_key"] == linked["text_key"], "left")
