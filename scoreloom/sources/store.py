@@ -126,14 +126,19 @@ class TableStore:
         finally:
             opened.close()
 
-    def _base_tables(self) -> dict[str, DataFrame]:
+    def is_complete(self, path: str) -> bool:
+        """Whether Spark finished writing the folder."""
+        return self._fs().exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+
+    def tables_before_loads(self) -> dict[str, DataFrame]:
+        """The base tables."""
         if self.base is None:
             raise RuntimeError("the store has no published version and no base tables")
         return read_core_tables(self.spark, self.base) if isinstance(self.base, str) else dict(self.base)
 
     def _sliced_base(self) -> dict[str, DataFrame]:
         """The base tables with the slice of each row; rows of no student go by the id they name."""
-        base = self._base_tables()
+        base = self.tables_before_loads()
         students = base["sat_student"].withColumn(SLICE, slice_of(F.col("cb_id"), F.col("student_id"), self.slices))
         owners = students.groupBy(F.col("sat_student_id").alias("_owner")).agg(F.min(SLICE).alias("_slice"))
         out = {"sat_student": students, "sat_schools": base["sat_schools"].withColumn(SLICE, F.lit(0))}
@@ -161,13 +166,13 @@ class TableStore:
         """The four tables of ``version``, else of the newest published one, else the base."""
         contents = self.contents(version)
         if contents is None:
-            return self._base_tables()
+            return self.tables_before_loads()
         return {name: table.drop(SLICE) for name, table in self.read_slices(contents).items()}
 
     def next_ids(self, contents: Contents | None) -> dict[str, int]:
         """The first free student and score id; only base tables are read for it."""
         if contents is None:
-            base = self._base_tables()
+            base = self.tables_before_loads()
             return next_ids({name: (base[name], column) for name, column in ID_COLUMNS.items()})
         return {name: contents.last_ids.get(name, 0) + 1 for name in ID_COLUMNS}
 
