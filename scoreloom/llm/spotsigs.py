@@ -2,11 +2,10 @@
 
 Running text is full of words such as "the" or "que"; menus, footers and
 link lists are not.  Each common word is an anchor, and the content words
-that follow it make a chain.  Long stretches without an anchor, such as code,
-tables and other languages, make a chain at each of their words, so all of a
-text counts.  The set of chains is the fingerprint.  Two sets
-can only be as alike as their sizes allow, so a search for near-duplicates
-compares sets of similar size that share a rare chain.
+that follow it, up to the next anchor, make a chain.  The set of the chains'
+links is the fingerprint.  Two sets can only be as alike as their sizes allow,
+so a search for near-duplicates compares sets of similar size that share a
+rare link.
 """
 
 from __future__ import annotations
@@ -36,32 +35,26 @@ ANCHORS = (
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 BETWEEN = rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
 
-#: In a string with 1 for each anchor and 0 for each other word: every 0 of a stretch of 8 or more, or of 4 or more that is the whole text.
-LONG_STRETCH = r"(?:(?=0{8})|(?=\A0{4,}+\z)|(?!\A)\G)0"
-
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
-    """The sorted set of hashed chains of a text.
-
-    A chain is the last anchor before a content word, that word and the next
-    content word.  In a long stretch without anchors each word follows the one
-    before it in the same way.  The start of a text counts as an anchor, and
-    the last chain may be one word short, so any text with a content word has
-    a chain.  Null, empty and wordless texts have none.
+    """The sorted set of hashed links of a text's chains.
+
+    A chain starts after each anchor and at the start of the text, and runs to
+    the next anchor, however far that is.  Each of its words is a link with
+    the word before it, which for the first is the anchor, and the next
+    content word.  So every content word counts, also in code, tables and
+    languages without anchors, and any text with a content word has a link.
+    Null, empty and wordless texts have none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN), lambda w: w != "")
 
-    def chains(w: Column) -> Column:
-        follows = F.slice(F.concat(F.array(F.lit("")), w), F.lit(1), F.size(w))
-        flags = F.array_join(F.transform(w, lambda word: F.when(word.isin(anchors), "1").otherwise("0")), "")
-        marks = F.slice(F.split(F.regexp_replace(flags, LONG_STRETCH, "2"), ""), F.lit(1), F.size(w))
-        pairs = F.filter(F.zip_with(
-            F.zip_with(w, follows, lambda word, last: F.struct(word.alias("w"), last.alias("last"))), marks,
-            lambda p, mark: F.struct(p.w, p.last, mark.alias("mark"))), lambda p: p.mark != "1")
-        return let(pairs, lambda content: F.zip_with(content, F.slice(content, F.lit(2), F.size(content)), lambda p, after: F.when(
-            (p.mark == "2") | p.last.isin(["", *anchors]), F.hash(p.last, p.w, after.w))))
+    def links(w: Column) -> Column:
+        before = F.slice(F.concat(F.array(F.lit("")), w), F.lit(1), F.size(w))
+        pairs = F.filter(F.zip_with(w, before, lambda word, last: F.struct(word.alias("w"), last.alias("last"))), lambda p: ~p.w.isin(anchors))
+        return let(pairs, lambda content: F.zip_with(
+            content, F.slice(content, F.lit(2), F.size(content)), lambda p, after: F.hash(p.last, p.w, after.w)))
 
-    return F.array_sort(F.array_distinct(F.filter(let(words, chains), lambda h: h.isNotNull())))
+    return F.array_sort(F.array_distinct(let(words, links)))
 
 
 def fingerprint(chains: Column) -> Column:
@@ -77,31 +70,67 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(more == 0, 1.0).when(fewer < least * more, 0.0).otherwise(alike)
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``component_id``, the smallest id reachable over texts at least ``least`` alike.
+def _meetings(sets: DataFrame, least: float) -> DataFrame:
+    """``n``, ``chain`` and ``part`` where two sets at least ``least`` alike always meet.
 
-    Equal sets are one class from the start and are compared once.  Others
-    are partitioned by set size, so that only neighbouring partitions can
-    hold a partner, and meet under one of their rarest chains: two sets this
-    alike always share one of the first ``(1 - least) * size + 1``.
-    Texts without chains form one class.  A null id never names a class.
+    Ordered from the rarest link on, such sets share one of their first
+    ``(1 - least) * size + 1``.  Links that only one set has come first and
+    meet nobody.  Sizes are cut into bands as wide as the likeness allows, and
+    each set lies in the parts of its own band and the one below.
     """
-    scratch_root(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), signatures(F.col(text)).alias("chains"))
+    each = sets.select("n", F.size("chains").alias("size"), F.explode("chains").alias("chain"))
+    common = each.groupBy("chain").count().where("count > 1")
+    ordered = each.join(common, "chain").groupBy("n", "size").agg(F.sort_array(F.collect_list(F.struct("count", "chain"))).alias("common"))
+    first = F.size("common") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
+    band = F.floor(F.log("size") / -log(least))
+    places = ordered.select("n", band.alias("band"), F.explode(F.slice("common", F.lit(1), F.greatest(first, F.lit(0)))).alias("c"))
+    return places.select("n", F.col("c.chain").alias("chain"), F.explode(F.array("band", F.col("band") - 1)).alias("part"))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose sets are at least ``least`` alike; each pair's sets are fetched once."""
+    one, other = (sets.select(F.col("n").alias(c), F.col("chains").alias(f"of_{c}")) for c in "ab")
+    fetched = pairs.distinct().join(one, "a").join(other, "b")
+    return fetched.where(likeness(F.col("of_a"), F.col("of_b"), least) >= least).select("a", "b")
+
+
+def _links(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs of sets that connect all sets reachable from each other over likenesses of ``least`` or more.
+
+    Where sets meet, all are compared with one of them first.  That mostly
+    settles groups of many near copies; only sets that are still apart are
+    then compared with each other.
+    """
+    at = ["chain", "part"]
+    met = _meetings(sets, least)
+    met = met.join(met.groupBy(*at).agg(F.min("n").alias("a"), F.max("n").alias("most")).where("a < most").drop("most"), at).checkpoint()
+    found = _alike(met.where("a < n").select("a", F.col("n").alias("b")), sets, least).checkpoint()
+    placed = met.join(components(found).withColumnRenamed("node", "n"), "n", "left").select("n", *at, F.coalesce("root", "n").alias("root"))
+    groups = placed.select(*at, "root").distinct()
+    apart = groups.join(groups.withColumnRenamed("root", "other"), at).where("root < other")
+    apart = apart.join(placed.withColumnRenamed("n", "a"), [*at, "root"]).join(
+        placed.select(*at, F.col("root").alias("other"), F.col("n").alias("b")), [*at, "other"])
+    return found.union(_alike(apart.select("a", "b"), sets, least))
+
+
+def with_components(rows: DataFrame, least: float = 0.8) -> DataFrame:
+    """``rows`` (``doc_id``, ``chains`` from ``signatures`` and others) with ``component_id``.
+
+    That is the smallest id reachable over texts at least ``least`` alike.
+    Equal sets are one class from the start and are compared once, texts
+    without chains among them.  A null id never names a class.
+    """
+    scratch_root(rows.sparkSession)
     rows = rows.withColumn("set_id", F.sha2(fingerprint(F.col("chains")), 256)).checkpoint()
-    sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("chains").alias("chains")).checkpoint()
-
-    each = sets.select("set_id", F.explode("chains").alias("chain"))
-    rare = each.join(each.groupBy("chain").count(), "chain").groupBy("set_id").agg(
-        F.sort_array(F.collect_list(F.struct("count", "chain"))).alias("ordered"))
-    first = F.slice("ordered", F.lit(1), F.size("ordered") - F.ceil(F.size("ordered") * least - 1e-9).cast("int") + 1)
-    keys = rare.select("set_id", F.floor(F.log(F.size("ordered")) / -log(least)).alias("band"), F.explode(first).alias("c"))
-    keys = keys.join(sets, "set_id").select("set_id", "band", "c.chain", "chains")
-    near = keys.select(F.col("set_id").alias("other"), F.explode(F.array(F.col("band"), F.col("band") - 1, F.col("band") + 1)).alias("band"),
-                       "chain", F.col("chains").alias("others"))
-    alike = (F.col("set_id") < F.col("other")) & (likeness(F.col("chains"), F.col("others"), least) >= least)
-    roots = components(keys.join(near, ["band", "chain"]).where(alike).select(F.col("set_id").alias("a"), F.col("other").alias("b")))
-
-    placed = sets.join(roots, sets["set_id"] == roots["node"], "left").select("set_id", "least_id", F.coalesce("root", "set_id").alias("root"))
-    names = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-    return rows.join(names, "set_id").select("doc_id", "component_id")
+    sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("chains").alias("chains"))
+    sets = sets.withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    roots = components(_links(sets, least)).withColumnRenamed("node", "n")
+    placed = sets.select("set_id", "least_id", "n").join(roots, "n", "left").withColumn("root", F.coalesce("root", "n"))
+    names = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("set_id", "component_id")
+    return rows.join(names, "set_id").drop("set_id")
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``component_id``, the smallest id reachable over texts at least ``least`` alike, of every row."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), signatures(F.col(text)).alias("chains"))
+    return with_components(rows, least).select("doc_id", "component_id")

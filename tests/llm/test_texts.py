@@ -103,7 +103,7 @@ def test_common_word_chains(spark):
     docs += [(7, long), (8, long + " the end"), (9, "unrelated words only"), (7, long)]
     rows = spark.createDataFrame(docs, DOCS).select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()
     sizes = {r.doc_id: len(r.s) for r in rows}
-    assert rows[0].s == rows[1].s and sizes[4] == sizes[5] == sizes[6] == 0 and sizes[1] == 3 and sizes[9] == 1
+    assert rows[0].s == rows[1].s and sizes[4] == sizes[5] == sizes[6] == 0 and sizes[1] == 4 and sizes[9] == 3
     groups = {r.doc_id: r.component_id for r in spotsigs.near_duplicates(spark.createDataFrame(docs, DOCS)).collect()}
     assert groups == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 4, 7: 7, 8: 7, 9: 9}
 
@@ -117,6 +117,35 @@ def test_texts_without_common_words_count_as_a_whole(spark):
         assert len(row.a) >= 8 and 0 < row.near < 0.7
 
 
+def test_short_texts_are_told_apart(spark):
+    texts = ["red green blue", "red green yellow", "The cat sat on red green blue pink", "The cat sat on red green grey lime"]
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).select(spotsigs.signatures(F.col("text")).alias("s")).collect()
+    assert len({tuple(r.s) for r in rows}) == len(texts)
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    """Families of near copies that drift away from their first text, repeated ids and rows, and texts without words."""
+    rng, texts = random.Random(3), [None, "", "the of"]
+    for _ in range(6):
+        words = prose(rng, 60).split()
+        for _ in range(12):
+            texts.append(" ".join(words))
+            words[rng.randrange(len(words))] = f"new{rng.randrange(9)}"
+            if rng.random() < 0.3:
+                words = words[: -rng.randrange(1, 9)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(5, texts[5]), (None, texts[7])], DOCS)
+    sets = {r.doc_id: set(r.s) for r in docs.where("doc_id is not null").select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()}
+    root = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    got = [(r.doc_id, r.component_id) for r in spotsigs.near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([*root.items(), (5, root[5]), (None, root[7])], key=str)
+    assert 7 < len(set(root.values())) < 60
+
+
 def test_likeness(spark):
     pairs = [([1, 2, 3], [2, 3, 4]), ([], []), ([1], []), ([1, 2, 3, 4], [1])]
     rows = spark.createDataFrame(pairs, "a array<int>, b array<int>").select(spotsigs.likeness(F.col("a"), F.col("b")), spotsigs.likeness(F.col("a"), F.col("b"), 0.5))
