@@ -31,6 +31,9 @@ ANCHORS = (
     "también todo una uno y ya"
 ).split()
 
+#: Links are counted in this many buckets.
+BUCKETS = 1 << 18
+
 #: Between words: anything but letters and digits, and both sides of a character of scripts written without spaces.
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 BETWEEN = rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
@@ -40,19 +43,21 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     """The sorted set of hashed links of a text's chains.
 
     A chain starts after each anchor and at the start of the text, and runs to
-    the next anchor, however far that is.  Each of its words is a link with
-    the word before it, which for the first is the anchor, and the next
-    content word.  So every content word counts, also in code, tables and
-    languages without anchors, and any text with a content word has a link.
-    Null, empty and wordless texts have none.
+    the next anchor, however far that is.  Each of its words begins a link of
+    five words: the word before it, which for the first is the anchor, itself
+    and the next three content words.  So every content word counts, also in
+    code, tables and languages without anchors; the last links are shorter,
+    and any text with a content word has one.  Null, empty and wordless texts
+    have none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN), lambda w: w != "")
 
     def links(w: Column) -> Column:
         before = F.slice(F.concat(F.array(F.lit("")), w), F.lit(1), F.size(w))
         pairs = F.filter(F.zip_with(w, before, lambda word, last: F.struct(word.alias("w"), last.alias("last"))), lambda p: ~p.w.isin(anchors))
-        return let(pairs, lambda content: F.zip_with(
+        threes = let(pairs, lambda content: F.zip_with(
             content, F.slice(content, F.lit(2), F.size(content)), lambda p, after: F.hash(p.last, p.w, after.w)))
+        return let(threes, lambda h: F.zip_with(h, F.slice(h, F.lit(3), F.size(h)), lambda first, rest: F.hash(first, rest)))
 
     return F.array_sort(F.array_distinct(let(words, links)))
 
@@ -70,21 +75,25 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(more == 0, 1.0).when(fewer < least * more, 0.0).otherwise(alike)
 
 
+def _occurrences(sets: DataFrame) -> Column:
+    """About how many sets each link is in, as an array by the link's bucket: one value of a fixed size, whatever the corpus."""
+    counts = sets.select(F.explode("chains").alias("chain")).groupBy(F.pmod("chain", F.lit(BUCKETS)).alias("id")).count()
+    every = sets.sparkSession.range(BUCKETS).join(counts, "id", "left").select("id", F.coalesce("count", F.lit(0)).alias("count"))
+    return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", "count"))), lambda b: b["count"]).alias("counts")).scalar()
+
+
 def _meetings(sets: DataFrame, least: float) -> DataFrame:
-    """``n``, ``chain`` and ``part`` where two sets at least ``least`` alike always meet.
+    """``n``, ``band`` and ``chain`` where two sets at least ``least`` alike always meet.
 
     Ordered from the rarest link on, such sets share one of their first
-    ``(1 - least) * size + 1``.  Links that only one set has come first and
-    meet nobody.  Sizes are cut into bands as wide as the likeness allows, and
-    each set lies in the parts of its own band and the one below.
+    ``(1 - least) * size + 1``.  Bands of sizes are as wide as the likeness
+    allows, so the bands of two such sets are equal or next to each other.
     """
-    each = sets.select("n", F.size("chains").alias("size"), F.explode("chains").alias("chain"))
-    common = each.groupBy("chain").count().where("count > 1")
-    ordered = each.join(common, "chain").groupBy("n", "size").agg(F.sort_array(F.collect_list(F.struct("count", "chain"))).alias("common"))
-    first = F.size("common") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
-    band = F.floor(F.log("size") / -log(least))
-    places = ordered.select("n", band.alias("band"), F.explode(F.slice("common", F.lit(1), F.greatest(first, F.lit(0)))).alias("c"))
-    return places.select("n", F.col("c.chain").alias("chain"), F.explode(F.array("band", F.col("band") - 1)).alias("part"))
+    ordered = F.array_sort(F.transform("chains", lambda c: F.struct(F.get(F.col("counts"), F.pmod(c, F.lit(BUCKETS))).alias("count"), c.alias("chain"))))
+    first = F.slice(ordered, F.lit(1), F.size("chains") - F.ceil(F.size("chains") * least - 1e-9).cast("int") + 1)
+    band = F.floor(F.log(F.size("chains")) / -log(least)).cast("int")
+    counted = sets.where(F.size("chains") > 0).withColumn("counts", _occurrences(sets))
+    return counted.select("n", band.alias("band"), F.explode(first).alias("c")).select("n", "band", "c.chain")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -101,15 +110,16 @@ def _links(sets: DataFrame, least: float) -> DataFrame:
     settles groups of many near copies; only sets that are still apart are
     then compared with each other.
     """
-    at = ["chain", "part"]
     met = _meetings(sets, least)
-    met = met.join(met.groupBy(*at).agg(F.min("n").alias("a"), F.max("n").alias("most")).where("a < most").drop("most"), at).checkpoint()
+    hubs = met.groupBy("chain").agg(F.min("n").alias("a"), F.max("n").alias("most")).where("a < most").drop("most")
+    met = met.join(hubs, "chain").checkpoint()
     found = _alike(met.where("a < n").select("a", F.col("n").alias("b")), sets, least).checkpoint()
-    placed = met.join(components(found).withColumnRenamed("node", "n"), "n", "left").select("n", *at, F.coalesce("root", "n").alias("root"))
-    groups = placed.select(*at, "root").distinct()
-    apart = groups.join(groups.withColumnRenamed("root", "other"), at).where("root < other")
-    apart = apart.join(placed.withColumnRenamed("n", "a"), [*at, "root"]).join(
-        placed.select(*at, F.col("root").alias("other"), F.col("n").alias("b")), [*at, "other"])
+    placed = met.join(components(found).withColumnRenamed("node", "n"), "n", "left").select("n", "chain", "band", F.coalesce("root", "n").alias("root"))
+    groups = placed.select("chain", "band", "root").distinct()
+    others = groups.select("chain", F.col("band").alias("other_band"), F.col("root").alias("other"))
+    apart = groups.join(others, "chain").where("root < other and abs(band - other_band) <= 1")
+    apart = apart.join(placed.withColumnRenamed("n", "a"), ["chain", "band", "root"]).join(
+        placed.select("chain", F.col("band").alias("other_band"), F.col("root").alias("other"), F.col("n").alias("b")), ["chain", "other_band", "other"])
     return found.union(_alike(apart.select("a", "b"), sets, least))
 
 
@@ -121,7 +131,7 @@ def with_components(rows: DataFrame, least: float = 0.8) -> DataFrame:
     without chains among them.  A null id never names a class.
     """
     scratch_root(rows.sparkSession)
-    rows = rows.withColumn("set_id", F.sha2(fingerprint(F.col("chains")), 256)).checkpoint()
+    rows = rows.withColumn("set_id", F.struct(F.xxhash64("chains"), F.xxhash64(F.lit(1), "chains"))).checkpoint()
     sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("chains").alias("chains"))
     sets = sets.withColumn("n", F.monotonically_increasing_id()).checkpoint()
     roots = components(_links(sets, least)).withColumnRenamed("node", "n")
