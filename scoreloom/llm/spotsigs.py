@@ -35,8 +35,9 @@ ANCHORS = (
 BUCKETS = 1 << 18
 
 #: Between words: anything but letters and digits, and both sides of a character of scripts written without spaces.
+_SPACE = r"[^\p{L}\p{M}\p{N}]+"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-BETWEEN = rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
+BETWEEN = rf"{_SPACE}|(?<={_UNSPACED})|(?={_UNSPACED})"
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
@@ -50,7 +51,8 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     and any text with a content word has one.  Null, empty and wordless texts
     have none.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN), lambda w: w != "")
+    words = let(F.lower(F.coalesce(text, F.lit(""))), lambda t: F.filter(
+        F.when(t.rlike(_UNSPACED), F.split(t, BETWEEN)).otherwise(F.split(t, _SPACE)), lambda w: w != ""))
 
     def links(w: Column) -> Column:
         before = F.slice(F.concat(F.array(F.lit("")), w), F.lit(1), F.size(w))
