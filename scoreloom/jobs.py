@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .functions import blank_to_null, date_prefix, race_label
 from .layout import CLEANED_COLUMNS, FEED_COLUMNS, RACE_FLAG_COLUMNS, SCORE_FIELDS
-from .operators import attempts, feed_checks, groups
+from .operators import attempts, feed_checks, groups, publication
 from .operators import clean as cleaning
 from .operators import load as loading
 from .operators import reports, typed
@@ -323,6 +323,16 @@ def cohort_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_trend(_profile(read_core_tables(spark, folder)))
 
 
+def school_skill_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's mean subscores against those of students everywhere with the same totals."""
+    return reports.school_skill_profile(_profile(read_core_tables(spark, folder)))
+
+
+def publishable_equity_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The equity gap report without groups that are too small to publish, or that would reveal them."""
+    return publication.publishable_equity_gap(school_equity_gap(spark, folder))
+
+
 def research_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Student-level scores for researchers, with no trait combination shared by fewer than ten students."""
     return groups.research_extract(_profile(read_core_tables(spark, folder)))

@@ -270,6 +270,30 @@ def cohort_trend(profile: DataFrame) -> DataFrame:
     ).orderBy("school_name", "cohort_year")
 
 
+SKILL_COLUMNS = (
+    "words_context_subscore", "command_evidence_subscore", "expression_ideas_subscore", "english_conventions_subscore",
+    "heart_algebra_subscore", "advanced_math_subscore", "problem_solving_data_subscore",
+)
+
+
+def school_skill_profile(profile: DataFrame) -> DataFrame:
+    """Each school's mean subscores beside those of students everywhere with the same totals.
+
+    Students are added up once, by school and total; what is expected at a
+    total and a school's own means both come from those sums.  A student
+    without a subscore doesn't count for that skill.
+    """
+    skills = F.array(*(
+        F.struct(F.lit(s).alias("skill"), F.count(s).alias("students"), F.sum(s).alias("points")) for s in SKILL_COLUMNS))
+    sums = assessed(profile).groupBy("school_name", "total_score").agg(skills.alias("skills"))
+    own = sums.select("school_name", "total_score", F.inline("skills")).where("students > 0")
+    everywhere = own.groupBy("skill", "total_score").agg((F.sum("points") / F.sum("students")).alias("expected"))
+    students = F.sum("students")
+    return own.join(everywhere, ["skill", "total_score"]).groupBy("school_name", "skill").agg(
+        students.alias("students"), (F.sum("points") / students).alias("avg_subscore"),
+        (F.sum(F.col("expected") * F.col("students")) / students).alias("avg_expected"))
+
+
 REPORT_VIEWS = (
     "vw_sat_student_latest_score",
     "vw_sat_student_profile",

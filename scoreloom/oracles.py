@@ -22,6 +22,7 @@ def reference_sql() -> dict[str, str]:
         "decode_race": report_sql.DECODE_RACE_SQL,
         "score_history_per_student": report_sql.SCORE_HISTORY_SQL,
         "cohort_trend": report_sql.COHORT_TREND_SQL,
+        "school_skill_profile": report_sql.SCHOOL_SKILL_PROFILE_SQL,
         "load_summary": check_sql.LOAD_SUMMARY_SQL,
         "orphan_check": check_sql.ORPHAN_CHECK_SQL,
         "shared_vendor_ids": check_sql.SHARED_VENDOR_IDS_SQL,
