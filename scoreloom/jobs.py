@@ -16,7 +16,7 @@ from .layout import CLEANED_COLUMNS, FEED_COLUMNS, RACE_FLAG_COLUMNS, SCORE_FIEL
 from .operators import attempts, feed_checks, groups, publication
 from .operators import clean as cleaning
 from .operators import load as loading
-from .operators import reports, typed
+from .operators import reports, school_names, typed
 from .operators.relational import next_id, spread, top_one
 from .plans import files, nightly
 from .plans.checks import any_key_matches as _any_key_matches
@@ -187,6 +187,16 @@ def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.cleaning_losses(_raw_feed(spark, folder), read_table(spark, folder, "feed_deliveries"))
 
 
+def unify_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """One name for each school; the schools and demographics tables are written anew under these names."""
+    names = _written(spark, school_names.unified_schools(_raw_feed(spark, folder), read_table(spark, folder, "sat_schools")), "school-names")
+    schools, demographics = school_names.with_unified_names(names, read_table(spark, folder, "sat_demographics"))
+    out = new_scratch_dir(spark, "unified-schools")
+    schools.write.parquet(f"{out}/sat_schools.parquet")
+    demographics.write.parquet(f"{out}/sat_demographics.parquet")
+    return names
+
+
 def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of each raw vendor file that are new, gone or moved since the previous file."""
     return feed_checks.layout_drift(read_table(spark, folder, "feed_lines"), read_table(spark, folder, "feed_deliveries"))
@@ -344,6 +354,11 @@ def superscores(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.superscores(t["sat_student"], t["sat_demographics"], t["sat_scores"])
 
 
+def retake_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's next total as forecast before every retake, the one to come included."""
+    return attempts.retake_forecast(read_table(spark, folder, "sat_student"), read_table(spark, folder, "sat_scores"))
+
+
 def school_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each school's retest totals against those expected from the same students' previous totals."""
     t = read_core_tables(spark, folder)

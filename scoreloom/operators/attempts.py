@@ -61,11 +61,48 @@ def superscores(students: DataFrame, demographics: DataFrame, scores: DataFrame)
     return rated.join(ranks, same).drop("_cohort", "_score")
 
 
-def retest_pairs(students: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each student's last two totals on different real dates: student_id, previous_total, latest_total."""
+def daily_totals(students: DataFrame, scores: DataFrame) -> DataFrame:
+    """student_id, assessment_date and total of known students' attempts on real dates; the last attempt of a day counts."""
     dated = scores.where(F.col("total_score").isNotNull() & is_real_date(F.col("assessment_date")))
     known = dated.join(students, dated["student_id"] == students["sat_student_id"], "left_semi")
-    daily = known.groupBy("student_id", "assessment_date").agg(F.max_by("total_score", "sat_score_id").alias("total"))
+    return known.groupBy("student_id", "assessment_date").agg(F.max_by("total_score", "sat_score_id").alias("total"))
+
+
+def retake_forecast(students: DataFrame, scores: DataFrame, folds: int = 10) -> DataFrame:
+    """What each student's next total would be, for every retake so far and for the one to come.
+
+    The forecast is a straight line from the mean of all the student's earlier
+    totals, which says more than the last total alone.  Students are dealt to
+    ``folds``, and the line for one fold comes from the others, so no result
+    of a student shapes a forecast of their own.  The line is fitted to sums
+    of whole numbers, which are the same in any order.  Without retakes to
+    learn from, the mean is the forecast.
+    """
+    totals = daily_totals(students, scores.where("total_score between 400 and 1600"))
+    by_date = Window.partitionBy("student_id").orderBy("assessment_date")
+    mean = F.round(F.avg("total").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    retakes = totals.select(
+        "student_id", (F.row_number().over(by_date) + 1).alias("attempt"), F.col("total").alias("previous_total"),
+        F.lead("total").over(by_date).alias("actual_total"), mean.cast("long").alias("mean"), F.pmod(F.xxhash64("student_id"), F.lit(folds)).alias("fold"))
+
+    x, y = F.col("mean").cast("decimal(38,0)"), F.col("actual_total").cast("decimal(38,0)")
+    sums = {"n": F.lit(1).cast("decimal(38,0)"), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    own = retakes.where("actual_total is not null").groupBy("fold").agg(*(F.sum(v).alias(k) for k, v in sums.items()))
+    own = retakes.sparkSession.range(folds).withColumnRenamed("id", "fold").join(own, "fold", "left")
+    others = own.select("fold", *((F.sum(k).over(Window.partitionBy()) - F.coalesce(k, F.lit(0))).cast("double").alias(k) for k in sums))
+    spread = F.col("n") * F.col("xx") - F.col("x") * F.col("x")
+    slope = F.when(spread > 0, (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / spread)
+    lines = others.select("fold", slope.alias("slope"), ((F.col("y") - slope * F.col("x")) / F.nullif("n", F.lit(0.0))).alias("base"))
+
+    forecast = F.coalesce(F.col("base") + F.col("slope") * F.col("mean"), F.col("mean").cast("double"))
+    return retakes.join(F.broadcast(lines), "fold").select(
+        F.col("student_id").alias("sat_student_id"), "attempt", "previous_total", "actual_total",
+        F.least(F.greatest(forecast, F.lit(400.0)), F.lit(1600.0)).alias("predicted_total"))
+
+
+def retest_pairs(students: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each student's last two totals on different real dates: student_id, previous_total, latest_total."""
+    daily = daily_totals(students, scores)
     latest_first = Window.partitionBy("student_id").orderBy(F.col("assessment_date").desc())
     last_two = daily.withColumn("_rank", F.row_number().over(latest_first)).where("_rank <= 2")
     return last_two.groupBy("student_id").agg(

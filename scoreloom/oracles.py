@@ -32,5 +32,6 @@ def reference_sql() -> dict[str, str]:
         "load_schools": check_sql.LOAD_SCHOOLS_SQL,
         "delivery_guard": check_sql.DELIVERY_GUARD_SQL,
         "resend_report": check_sql.RESEND_REPORT_SQL,
+        "unify_schools": check_sql.UNIFY_SCHOOLS_SQL,
         "normalize_genders": check_sql.NORMALIZE_GENDERS_SQL,
     }

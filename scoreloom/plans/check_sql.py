@@ -130,3 +130,20 @@ LEFT JOIN added a ON a.pair = r.delivery_id
 LEFT JOIN removed d ON d.pair = r.delivery_id
 ORDER BY r.landed_at NULLS FIRST, r.delivery_id
 """
+
+UNIFY_SCHOOLS_SQL = """
+WITH named AS (
+    SELECT nullif(trim(ai_name, ' '), '') AS school_name, nullif(trim(ai_code, ' '), '') AS code, 1 AS fed FROM sat_feed
+    UNION ALL SELECT nullif(trim(sat_school_id, ' '), ''), NULL, 0 FROM sat_schools),
+coded AS (
+    SELECT lower(school_name) AS spelling, code,
+           row_number() OVER (PARTITION BY lower(school_name) ORDER BY count(*) DESC, code) AS place
+    FROM named WHERE school_name IS NOT NULL AND code IS NOT NULL GROUP BY lower(school_name), code),
+names AS (
+    SELECT n.school_name, sum(n.fed) AS feed_rows, any_value(c.code) AS school_code
+    FROM named n LEFT JOIN coded c ON c.spelling = lower(n.school_name) AND c.place = 1
+    WHERE n.school_name IS NOT NULL GROUP BY n.school_name)
+SELECT *, first_value(school_name) OVER (
+    PARTITION BY school_code, CASE WHEN school_code IS NULL THEN lower(school_name) END ORDER BY feed_rows DESC, school_name) AS unified_name
+FROM names
+"""
