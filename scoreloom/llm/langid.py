@@ -122,31 +122,50 @@ class LanguageModels:
         return {"lang": self.languages[best], "score": float(score), "entropy": float(nats[best]), "fits": fits}
 
 
-def _calibrated(models: LanguageModels, texts: list[tuple[str, str | None]]) -> LanguageModels:
-    """Set how sharply entropy differences count, by log loss, and the entropy that 99.5 % of own texts stay under."""
-    alphabet, rows, own = Alphabet(), [], []
-    for lang, text in texts:
-        if len(found := alphabet.trigrams(text)) and lang in models.languages:
-            rows.append((models.entropies(found), len(found)))
-            own.append(models.languages.index(lang))
-    if not rows:
-        return models
-    nats, sizes, own = np.array([r[0] for r in rows]), np.sqrt([r[1] for r in rows]), np.array(own)
-
-    def loss(sharpness: float) -> float:
-        logits = (nats.min(axis=1, keepdims=True) - nats) * sharpness * sizes[:, None]
-        return float((np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(own)), own]).mean())
-
-    models.sharpness = min(2.0 ** np.arange(-4, 5), key=loss)
-    models.limits = np.array([np.quantile(nats[own == k, k], 0.995) if (own == k).any() else np.inf for k in range(len(models.languages))])
+#: How sharply differences of entropy may count.
+SHARPNESS = 2.0 ** np.arange(-4, 5)
+
+
+def _calibrated(models: LanguageModels, known: DataFrame) -> LanguageModels:
+    """Set how sharply entropy differences count, by log loss, and the entropy that 99.5 % of own texts stay under.
+
+    ``known`` holds ``lang`` and ``text``.  Every row is judged where it lies;
+    one row for each language comes back.
+    """
+    sent, made = known.sparkSession.sparkContext.broadcast(models), []
+    places = {name: k for k, name in enumerate(models.languages)}
+
+    @F.arrow_udf("array<double>")
+    def fit(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        """The text's entropy under its own language, and the log loss at each sharpness; null without letters."""
+        if not made:
+            made.append(Alphabet())
+        out = []
+        for own, text in zip(langs.to_pylist(), texts.to_pylist()):
+            found = made[0].trigrams(text)
+            if not len(found):
+                out.append(None)
+                continue
+            nats = sent.value.entropies(found)
+            logits = np.outer(SHARPNESS, nats.min() - nats) * np.sqrt(len(found))
+            out.append([nats[places[own]], *(np.log(np.exp(logits).sum(axis=1)) - logits[:, places[own]])])
+        return pa.array(out, pa.list_(pa.float64()))
+
+    judged = known.select("lang", fit("lang", "text").alias("fit")).where("fit is not null")
+    found = judged.groupBy("lang").agg(F.percentile_approx(F.col("fit")[0], 0.995, 10_000).alias("limit"), F.array(
+        *(F.sum(F.col("fit")[i + 1]) for i in range(len(SHARPNESS)))).alias("losses")).collect()
+    if found:
+        models.sharpness = float(SHARPNESS[np.argmin(np.sum([r.losses for r in found], axis=0))])
+        limits = {r.lang: r.limit for r in found}
+        models.limits = np.array([limits.get(name, np.inf) for name in models.languages])
     return models
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", calibration_rows: int = 2000) -> LanguageModels:
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Models of every language named in ``lang``; rows with a null language teach nothing.
 
-    Counts cover all rows.  Only the two calibration constants come from a
-    sample, the ``calibration_rows`` texts with the smallest hash.
+    Both the counts and the calibration cover all rows, so a rare language
+    has a limit of its own.
     """
     counts = count_trigrams(docs, text, lang).toPandas()
     languages = sorted(counts["lang"].unique())
@@ -159,8 +178,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", cal
         full = kneser_ney(cube.reshape(SYMBOLS, SYMBOLS, SYMBOLS)).ravel()
         logs[:, k], unseen[k] = full[seen], full.min()
     models = LanguageModels(languages, seen, logs, unseen)
-    sample = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), F.col(text).alias("text"))
-    return _calibrated(models, [tuple(r) for r in sample.orderBy(F.xxhash64("text")).limit(calibration_rows).toLocalIterator()])
+    return _calibrated(models, docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")))
 
 
 def language(text: Column, models: LanguageModels, spark) -> Column:

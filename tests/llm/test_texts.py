@@ -204,6 +204,17 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert all(0 <= r.l.score <= 1 for r in rows) and all(r.l.lang == "und" for r in rows if r.lang == "und")
 
 
+def test_a_rare_language_has_its_own_limit(spark):
+    """Many copies of one text beside a few rows of another language, then a text in neither."""
+    common, rare = "the quick brown fox jumps over the lazy dog and runs away", "der schnelle braune fuchs springt über den faulen hund"
+    docs = spark.createDataFrame([("en", common)] * 3000 + [("de", rare), ("de", rare + " und schläft"), ("de", None)], "lang string, text string")
+    models = langid.learn_languages(docs)
+    assert models.languages == ["de", "en"] and np.isfinite(models.limits).all()
+    asked = spark.createDataFrame([(rare,), (common,), ("zzxq qqwz xxkj vvqp jjzx wwqk",)], "text string")
+    got = [r.l for r in asked.select(langid.language(F.col("text"), models, spark).alias("l")).collect()]
+    assert [(g.lang, g.fits) for g in got[:2]] == [("de", True), ("en", True)] and not got[2].fits
+
+
 def test_smoothed_probabilities_sum_to_one():
     counts = np.zeros((langid.SYMBOLS,) * 3, np.int64)
     np.add.at(counts, tuple(np.random.default_rng(8).integers(0, 6, (3, 400))), 1)
