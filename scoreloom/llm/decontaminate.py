@@ -156,6 +156,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", *
 
     A row goes only if passages made up all its words.
     """
-    found = docs.select("*", benchmark_passages(F.col(text), benchmark, **options).alias("_passages"))
-    left = found.where((F.col("_passages.n_hit") == 0) | (F.col("_passages.n_hit") < F.col("_passages.n_words")))
-    return left.withColumn(text, replaced(F.col(text), F.col("_passages.spans"), " ")).drop("_passages")
+    found = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("body"), benchmark_passages(F.col(text), benchmark, **options).alias("passages"))
+    left = found.where((F.col("passages.n_hit") == 0) | (F.col("passages.n_hit") < F.col("passages.n_words")))
+    clean = replaced(F.col("body"), F.col("passages.spans"), " ")
+    return left.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -112,5 +112,5 @@ def scored(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 def of_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, with their columns as they were."""
     _, model = scored(docs, labels, doc_id, text)
-    rated = docs.select("*", statistics(F.col(text)).alias("_stats"))
-    return rated.where(model.score(F.col("_stats")) >= least).drop("_stats")
+    rated = docs.select(F.struct(*docs.columns).alias("row"), statistics(F.col(text)).alias("stats"))
+    return rated.where(model.score(F.col("stats")) >= least).select(*(F.col("row")[c].alias(c) for c in docs.columns))
