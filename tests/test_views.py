@@ -4,6 +4,7 @@ from datetime import datetime
 
 from scoreloom import jobs
 from scoreloom.layout import FEED_COLUMNS
+from scoreloom.operators import reports
 from scoreloom.plans.nightly import nightly_load
 from scoreloom.sources.store import TableStore
 from scoreloom.sources.tables import empty_core_tables, with_feed_order
@@ -23,3 +24,11 @@ def test_views_read_the_newest_version(spark, tmp_path):
     nightly_load(spark, TableStore(spark, folder, base=folder), with_feed_order(feed, landed))
     after = {r.view_name: r.row_count for r in jobs.refresh_report_views(spark, folder).collect()}
     assert set(after) == set(before) and set(after.values()) == {1}
+
+
+def test_tables_by_student_are_never_sent_whole(spark):
+    tables = empty_core_tables(spark)
+    profile = reports.student_profile(*(tables[name] for name in ("sat_student", "sat_demographics", "sat_schools", "sat_scores")))
+    latest = reports.student_latest_score(tables["sat_student"], tables["sat_scores"])
+    for report, joins in ((profile, 2), (latest, 1)):
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("strategy=merge") == joins
