@@ -205,9 +205,10 @@ def resend_report(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
     Rows are compared as whole feed records (every feed column, line numbers
     ignored, NULLs equal) and as multisets: ``rows_same`` are records in both
     copies, ``rows_added`` only in the resend, ``rows_removed`` only in the
-    earlier copy.  Only deliveries of repeated file names are read; each
-    distinct record is counted per side with a partial aggregate before the
-    shuffle, so a record repeated many times costs one row per task.
+    earlier copy.  Only deliveries of repeated file names are read, and each
+    record is reduced to a digest of 32 bytes before any shuffle; each digest
+    is counted per side with a partial aggregate, so a record repeated many
+    times costs one row per task.
     """
     resends = resent_deliveries(deliveries)
     roles = resends.select(
@@ -217,8 +218,11 @@ def resend_report(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
             F.struct(F.col("previous_delivery_id").alias("_did"), F.lit(0).alias("_new")),
         )).alias("_role"),
     ).select("_pair", "_role._did", "_role._new")
-    record = F.struct(*[F.col(name) for name in FEED_COLUMNS])
-    rows = feed.select("delivery_id", record.alias("_record")).join(
+    # Lengths keep a value apart from the next one, and NULL from an empty text.
+    values = [F.coalesce(F.concat(F.octet_length(name), F.lit(":"), F.col(name)), F.lit("-")) for name in FEED_COLUMNS]
+    record = F.unhex(F.sha2(F.concat(*values).cast("binary"), 256))
+    repeated = roles.select(F.col("_did").alias("delivery_id")).distinct()
+    rows = feed.join(F.broadcast(repeated), "delivery_id", "left_semi").select("delivery_id", record.alias("_record")).join(
         roles, F.col("delivery_id") == F.col("_did"), "inner"
     )
     per_record = rows.groupBy("_pair", "_record").agg(

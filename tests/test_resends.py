@@ -41,3 +41,21 @@ def test_resend_counts_records_as_multisets(spark):
     assert four["previous_delivery_id"] == 3
     assert (four["rows"], four["previous_rows"], four["rows_same"], four["rows_added"], four["rows_removed"]) == (
         0, 4, 0, 0, 4)
+
+
+def test_whole_records_are_not_shuffled(spark):
+    deliveries = spark.createDataFrame([(1, "x.csv", T(2023, 1, 1)), (2, "x.csv", T(2023, 1, 2))],
+                                       "delivery_id long, file_name string, landed_at timestamp")
+    feed = _feed(spark, [(d, line, str(line), str(d * line % 3) * 500) for d in (1, 2) for line in range(2, 2002)])
+    report = resend_report(deliveries, feed)
+    assert report.collect()[0]["rows_same"] == 667
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("latest_sat_total" in line for line in grouped)
+
+
+def test_null_and_empty_values_are_different_records(spark):
+    deliveries = spark.createDataFrame([(1, "x.csv", T(2023, 1, 1)), (2, "x.csv", T(2023, 1, 2))],
+                                       "delivery_id long, file_name string, landed_at timestamp")
+    feed = _feed(spark, [(1, 2, "a", None), (1, 3, "b", "1"), (2, 2, "a", ""), (2, 3, "b", "1")])
+    assert resend_report(deliveries, feed).collect()[0]["rows_same"] == 1
