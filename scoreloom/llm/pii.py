@@ -10,7 +10,7 @@ proposal by itself, however many there are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -103,12 +103,32 @@ class Boosted:
         return 1 / (1 + F.exp(-2 * total))
 
 
+def best_threshold(held_out: DataFrame, model: Boosted) -> float:
+    """The score that best parts the labels of rows the model hasn't seen, by F-measure; the one nearest a half if several do.
+
+    Scores are counted in hundredths, so only these sums leave the cluster.
+    """
+    mass = [F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0.0)) for label in (1.0, 0.0)]
+    bins = held_out.groupBy(F.floor(model.score(F.col("features")) * 100).alias("score")).agg(mass[0].alias("right"), mass[1].alias("wrong")).collect()
+    every = sum(b.right for b in bins)
+    if not every:
+        return model.threshold
+
+    def quality(least: int) -> float:
+        right, wrong = (sum(b[side] for b in bins if b.score >= least) for side in ("right", "wrong"))
+        return round(2 * right / (right + wrong + every), 9)
+
+    return max(range(1, 100), key=lambda least: (quality(least), -abs(least - 50))) / 100
+
+
 def fit_proposals(proposed: DataFrame, rounds: int = 12, depth: int = 4) -> Boosted:
     """Trees fitted to rows with ``features`` and ``label``: 1 for exact finds, 0 for other forms, null for open ones.
 
     Open proposals teach nothing, so their number doesn't change how each is
     judged.  ``EXAMPLES`` weigh as much as all rows together; they show the
-    loose forms, and both labels are there whatever the texts hold.
+    loose forms, and both labels are there whatever the texts hold.  A first
+    fit leaves out a fifth of all different rows, on which the threshold is
+    calibrated; the trees returned learn from every row.
     """
     spark = proposed.sparkSession
     told = proposed.where("label is not null").select("features", "label")
@@ -116,9 +136,15 @@ def fit_proposals(proposed: DataFrame, rounds: int = 12, depth: int = 4) -> Boos
     shown = examples.select(F.explode(proposals(F.col("text"))).alias("p"), "label").select("p.features", "label")
     weight = max(1.0, told.count() / sum(map(len, EXAMPLES.values())))
     rows = told.withColumn("weight", F.lit(1.0)).union(shown.withColumn("weight", F.lit(weight)))
-    rows = rows.select(array_to_vector("features").alias("features"), "label", "weight")
-    fitted = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7, weightCol="weight").fit(rows)
-    return Boosted([(float(w), read_tree(t)) for w, t in zip(fitted.treeWeights, fitted.trees)])
+    held_out = F.pmod(F.xxhash64("features"), F.lit(5)) == 0
+
+    def fit(rows: DataFrame) -> Boosted:
+        vectors = rows.select(array_to_vector("features").alias("features"), "label", "weight")
+        fitted = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7, weightCol="weight").fit(vectors)
+        return Boosted([(float(w), read_tree(t)) for w, t in zip(fitted.treeWeights, fitted.trees)])
+
+    threshold = best_threshold(rows.where(held_out), fit(rows.where(~held_out)))
+    return replace(fit(rows), threshold=threshold)
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
