@@ -80,6 +80,13 @@ TYPED = [
     (lenient_long, "1240.9", 1240),
     (lenient_long, "-3.9", -3),
     (lenient_long, "1e3", 1000),
+    (lenient_long, "0x1p3", 0),
+    (lenient_long, "12.7x", 12),
+    (lenient_long, "9007199254740993", 9007199254740992),
+    (lenient_long, "\x0112", 0),
+    (lenient_double, "0012", 12.0),
+    (lenient_double, "32.5", 32.5),
+    (lenient_double, "7.", 7.0),
     (lenient_long, "12abc", 12),
     (lenient_long, "1240*", 1240),
     (lenient_long, " 1240 ", 1240),
