@@ -3,6 +3,7 @@
 import pytest
 
 from scoreloom import jobs
+from scoreloom.sources import tsv
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -59,3 +60,15 @@ def test_key_checks_read_only_the_columns_they_use(spark, data_root, name):
 def test_late_row_report_reads_three_feed_columns(spark, data_root):
     plan = plan_text(jobs.late_row_report(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<delivery_id:bigint,cb_id:string,latest_sat_date:string>" in plan
+
+
+def test_lines_of_files_are_numbered_and_bound_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "delivery_id=1").mkdir()
+    (tmp_path / "delivery_id=1" / "students.txt").write_text("CB_ID\tAI_CODE\n1\t00123\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = tsv.parse_feed_lines(tsv.read_numbered_lines(spark, str(tmp_path)))
+        assert "SortMergeJoin" not in plan_text(rows)
+        assert [(r.delivery_id, r.line_no, r.cb_id, r.ai_code) for r in rows.collect()] == [(1, 2, "1", "00123")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
