@@ -15,6 +15,8 @@ from scoreloom.functions import (
     race_label,
     three_state_flag,
 )
+from scoreloom.layout import CLEANED_COLUMNS
+from scoreloom.operators.clean import clean_value_by_name, cleaning_rule
 
 CASES = [
     (normalize_date, " 9/8/2004 ", "2004-09-08"),
@@ -133,3 +135,16 @@ def test_every_date_layout_gives_the_date_it_was_made_from(spark):
     want |= {v: v for v in ("2/29/2001", "13/1/2004", "1/32/2004", "0000-1-1")} | {"2/29/2004": "2004-02-29", "7/4/1776": "1776-07-04"}
     rows = spark.createDataFrame([(v,) for v in want], "v string").select("v", normalize_date("v").alias("r")).collect()
     assert {r["v"]: r["r"] for r in rows} == want
+
+
+def test_a_value_is_cleaned_by_name_with_each_normalizer_once(spark):
+    name, value = F.col("name"), F.col("value")
+    rules = {cleaning_rule(column) for column in CLEANED_COLUMNS}
+    assert len(str(clean_value_by_name(name, value))) < 1.1 * sum(len(str(rule(value))) for rule in rules)
+    rows = [(column, text) for column in (*CLEANED_COLUMNS, "Birth_Date", "other", None) for text in (" 9/8/2004 ", "f", "Yes", "6", None)]
+    got = spark.createDataFrame(rows, "name string, value string").select("name", "value", clean_value_by_name(name, value).alias("cleaned"))
+    alone = [got.where(name.eqNullSafe(F.lit(column))).select("cleaned", (cleaning_rule(column or "") or (lambda c: c))(value)) for column, _ in rows[::5]]
+    both = alone[0]
+    for part in alone[1:]:
+        both = both.union(part)
+    assert all(a == b for a, b in both.collect())
